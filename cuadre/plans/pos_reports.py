@@ -20,7 +20,7 @@ from ..operators.periods import (date_in_windows, date_windows, run_dates_frame,
 from ..operators.report_rows import conform, number_rows, with_totals
 from ..sources import read_source
 from .pos import pos_lines
-from .report_base import (CHANNEL_LABEL, expected_periods, expected_sections, nonmerch_contains,
+from .report_base import (CHANNEL_LABEL, expected_periods, nonmerch_contains,
                           nonmerch_exact, per_ticket_rows, period_rows, spot_rates, ticket_daily,
                           to_usd)
 
@@ -66,8 +66,7 @@ def _store_report(spark, root, market, run_dates, facts, keys, unit_col, currenc
     part = [*REPORT_KEYS, "section"]
     details = number_rows(details, part, order or [F.col("store").asc_nulls_last()])
     out = with_totals(details, ["sales", "units", "tickets"], expected_periods(runs, market),
-                      sections=bool(sections),
-                      expected_sections=expected_sections(runs, market, sections) if sections else None)
+                      sections=bool(sections))
     den = F.col("tickets")
     if zero_tickets_divisor_one:
         den = F.when(F.col("tickets") == 0, F.lit(1)).otherwise(F.col("tickets"))

@@ -12,7 +12,7 @@ import os
 import re
 
 _HERE = os.path.dirname(__file__)
-_REF = re.compile(r"\{([a-z_0-9]+)\}")
+_REF = re.compile(r"\{([a-z][a-z_0-9]*)\}")
 
 
 def available() -> list[str]:

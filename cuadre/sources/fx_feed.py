@@ -33,7 +33,7 @@ def _parsed(snapshots: DataFrame) -> DataFrame:
               .when(~_kind(F.col("_v")).startswith("OBJECT"), F.lit("not an object"))
               .when(rates_v.isNull() | ~_kind(rates_v).startswith("OBJECT"), F.lit("rates not an object"))
               .when(date_v.isNull() | (_kind(date_v) != "STRING") | ~date_s.rlike(_DATE)
-                    | F.try_to_date(date_s, F.lit("yyyy-MM-dd")).isNull(), F.lit("bad date")))
+                    | F.try_to_date(date_s, "yyyy-MM-dd").isNull(), F.lit("bad date")))
     return doc.withColumn("reason", reason)
 
 
