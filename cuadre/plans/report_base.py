@@ -57,20 +57,22 @@ def expected_sections(runs: DataFrame, market: str, sections: Sequence[str]) ->
 
 
 def ticket_daily(per_ticket: DataFrame, keys: Sequence[str],
-                 unit_round: int | None = 2) -> tuple[DataFrame, DataFrame]:
+                 unit_round: int | None = 2, extra: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """Day values and month-to-date increments from per-(group, ticket, day) rows.
 
     ``per_ticket`` holds ``keys``, ``order_id``, ``d``, ``sales``, ``q`` and
     ``lines``. Units are the sum over tickets of the ticket's quantity rounded
     to ``unit_round`` decimals (no rounding when None); tickets are distinct
-    order ids. Both frames hold ``keys, d, sales, units, tickets, lines``.
+    order ids. ``extra`` names further additive columns. Both frames hold
+    ``keys, d, sales, units, tickets, lines`` and the ``extra`` columns.
     """
     def rnd(c):
         return F.round(c, unit_round) if unit_round is not None else c
 
     day = (per_ticket.groupBy(*keys, "d")
            .agg(F.sum("sales").alias("sales"), F.sum(rnd(F.col("q"))).alias("units"),
-                F.count(F.lit(1)).alias("tickets"), F.sum("lines").alias("lines")))
+                F.count(F.lit(1)).alias("tickets"), F.sum("lines").alias("lines"),
+                *[F.sum(c).alias(c) for c in extra]))
     part = [*keys, "order_id", "_m"]
     w_run = Window.partitionBy(*part).orderBy("d").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     w = Window.partitionBy(*part).orderBy("d")
@@ -80,14 +82,16 @@ def ticket_daily(per_ticket: DataFrame, keys: Sequence[str],
               .withColumn("_new", (F.row_number().over(w) == 1).cast("long")))
     mtd = (staged.groupBy(*keys, "d")
            .agg(F.sum("sales").alias("sales"), F.sum("_inc").alias("units"),
-                F.sum("_new").alias("tickets"), F.sum("lines").alias("lines")))
+                F.sum("_new").alias("tickets"), F.sum("lines").alias("lines"),
+                *[F.sum(c).alias(c) for c in extra]))
     return day, mtd
 
 
-def per_ticket_rows(facts: DataFrame, keys: Sequence[str], amount: str, units: str) -> DataFrame:
+def per_ticket_rows(facts: DataFrame, keys: Sequence[str], amount: str, units: str,
+                    extra: Sequence[str] = ()) -> DataFrame:
     return (facts.groupBy(*keys, "order_id", "d")
             .agg(F.sum(amount).alias("sales"), F.sum(units).alias("q"),
-                 F.count(F.lit(1)).alias("lines")))
+                 F.count(F.lit(1)).alias("lines"), *[F.sum(c).alias(c) for c in extra]))
 
 
 def period_rows(day_daily: DataFrame, mtd_daily: DataFrame, keys: Sequence[str],
