@@ -37,12 +37,33 @@ def check_schema(name: str, actual, declared) -> None:
         raise SchemaMismatch(f"{name}: " + "; ".join(detail))
 
 
+# Footer schemas already checked, by path and the files' sizes and times.
+_CHECKED: dict[tuple, bool] = {}
+
+
+def _fingerprint(path: str) -> tuple:
+    if os.path.isdir(path):
+        entries = sorted(os.scandir(path), key=lambda e: e.name)
+        return tuple((e.name, e.stat().st_size, e.stat().st_mtime_ns) for e in entries if e.is_file())
+    if os.path.exists(path):
+        st = os.stat(path)
+        return (st.st_size, st.st_mtime_ns)
+    return ()
+
+
 def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read a declared source, rejecting files whose schema does not match."""
+    """Read a declared source, rejecting files whose schema does not match.
+
+    The footer check runs once per set of files; a changed file is checked
+    again.
+    """
     declared = SCHEMAS[name]
     path = source_path(root, name)
-    actual = spark.read.parquet(path).schema
-    check_schema(name, actual, declared)
+    key = (path, _fingerprint(path)) if "://" not in path else None
+    if key is None or key not in _CHECKED:
+        check_schema(name, spark.read.parquet(path).schema, declared)
+        if key is not None:
+            _CHECKED[key] = True
     return spark.read.schema(declared).parquet(path)
 
 
