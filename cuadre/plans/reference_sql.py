@@ -12,14 +12,25 @@ import os
 import re
 
 _HERE = os.path.dirname(__file__)
+# Folders of the package holding reference SQL beside the jobs.
+_FOLDERS = [_HERE, os.path.join(os.path.dirname(_HERE), "streaming")]
 _REF = re.compile(r"\{([a-z][a-z_0-9]*)\}")
 
 
+def _files() -> dict[str, str]:
+    out = {}
+    for folder in _FOLDERS:
+        for f in os.listdir(folder):
+            if f.endswith(".sql"):
+                out[f[:-4]] = os.path.join(folder, f)
+    return out
+
+
 def available() -> list[str]:
-    return sorted(f[:-4] for f in os.listdir(_HERE) if f.endswith(".sql"))
+    return sorted(_files())
 
 
 def reference_sql(name: str) -> str:
-    with open(os.path.join(_HERE, f"{name}.sql"), encoding="utf-8") as fh:
+    with open(_files()[name], encoding="utf-8") as fh:
         text = fh.read()
     return _REF.sub(lambda m: reference_sql(m.group(1)), text)
