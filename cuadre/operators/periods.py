@@ -42,18 +42,18 @@ def run_dates_frame(spark: SparkSession, run_dates: RunDates = None,
 
     ``run_dates`` is a list of dates. When it is None, every run date whose
     day period falls in the span of ``span.d`` is used: the daily backfill
-    over the whole data.
+    over the whole data. Only the two bounds of the span reach the driver;
+    the table itself is a small literal relation (one row per run date), so
+    every join to it is a broadcast that costs nothing to rebuild.
     """
     if run_dates is not None:
         rows = sorted({_as_date(x) for x in run_dates})
-        base = spark.createDataFrame([(d,) for d in rows],
-                                     T.StructType([T.StructField("run_date", T.DateType())]))
     else:
         if span is None:
             raise ValueError("run dates or a span of business dates is required")
-        base = (span.agg(F.min("d").alias("lo"), F.max("d").alias("hi"))
-                .where(F.col("lo").isNotNull())
-                .select(F.explode(F.sequence(F.date_add("lo", 1), F.date_add("hi", 1))).alias("run_date")))
+        lo, hi = span.agg(F.min("d"), F.max("d")).first()
+        rows = [] if lo is None else [lo + dt.timedelta(days=i + 1) for i in range((hi - lo).days + 1)]
+    base = spark.createDataFrame([(d,) for d in rows], T.StructType([T.StructField("run_date", T.DateType())]))
     y = F.date_sub("run_date", 1)
     return (base.select("run_date", y.alias("y"))
             .withColumn("m0", month_start("y"))
@@ -147,33 +147,3 @@ def mtd_values(daily: DataFrame, keys: Sequence[str], runs: DataFrame,
     if present:
         out = out.where(F.col(present) > 0)
     return out
-
-
-def first_in_month(df: DataFrame, keys: Sequence[str], item: str) -> DataFrame:
-    """Per-day count of items (e.g. tickets) seen for the first time that month.
-
-    ``df`` holds ``keys``, ``item`` and ``d``. Running sums of the result give
-    exact month-to-date distinct counts.
-    """
-    firsts = (df.groupBy(*keys, item, month_start("d").alias("_m"))
-              .agg(F.min("d").alias("d")))
-    return firsts.groupBy(*keys, "d").agg(F.count(F.lit(1)).alias("new_items"))
-
-
-def running_increments(df: DataFrame, keys: Sequence[str], item: str,
-                       value: str, transform) -> DataFrame:
-    """Per-day increments of ``sum over items of transform(month-to-date value)``.
-
-    ``df`` holds ``keys``, ``item``, ``d`` and a per-day ``value``. For each
-    item the month-to-date running value is transformed (rounded, made
-    absolute, ...) and differenced against the previous day of that item, so
-    the running sum of the increments over days equals the sum over items of
-    the transformed month-to-date value, exactly.
-    """
-    w = (Window.partitionBy(*keys, item, "_m").orderBy("d")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    wl = Window.partitionBy(*keys, item, "_m").orderBy("d")
-    staged = (df.withColumn("_m", month_start("d"))
-              .withColumn("_t", transform(F.sum(value).over(w))))
-    inc = staged.withColumn("_inc", F.col("_t") - F.coalesce(F.lag("_t").over(wl), F.lit(0)))
-    return inc.groupBy(*keys, "d").agg(F.sum("_inc").alias("increment"))

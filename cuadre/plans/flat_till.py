@@ -15,7 +15,8 @@ from ..functions.numeric import growth, money, qty, whole_ratio
 from ..operators.periods import date_in_windows, date_windows, run_dates_frame
 from ..operators.report_rows import conform, number_rows, with_totals
 from ..sources import read_source
-from .report_base import expected_periods, per_ticket_rows, period_rows, spot_rates, ticket_daily, to_usd
+from .report_base import (day_and_mtd, expected_periods, per_ticket_rows, period_rows, spot_rates, ticket_daily,
+                          to_usd)
 
 REPORT_KEYS = ["market", "run_date", "period"]
 # Venezuela's row ticket includes 12% VAT.
@@ -64,8 +65,9 @@ def report_pe(spark: SparkSession, root: str, run_dates=None) -> DataFrame:
     facts = docs.select(F.col("store_name").alias("store"), F.col("store_departament").alias("department"),
                         F.col("number").alias("order_id"), "d", "total_price", "total_quantity")
     keys = ["store", "department"]
-    runs = run_dates_frame(spark, run_dates, span=facts.select("d"))
-    day, mtd = ticket_daily(per_ticket_rows(facts, keys, "total_price", "total_quantity"), keys, unit_round=None)
+    daily = ticket_daily(per_ticket_rows(facts, keys, "total_price", "total_quantity"), keys, unit_round=None)
+    runs = run_dates_frame(spark, run_dates, span=daily.select("d"))
+    day, mtd = day_and_mtd(daily, keys)
     rows = period_rows(day, mtd, keys, runs, ["sales", "units", "tickets", "lines"], last_year=True, types=TYPES)
     details = rows.withColumn("market", F.lit("PE")).withColumn("section", F.lit("stores"))
     details = number_rows(details, REPORT_KEYS, [F.col("store").asc_nulls_last(),
@@ -88,9 +90,10 @@ def report_ve(spark: SparkSession, root: str, run_dates=None) -> DataFrame:
              .select("store", F.col("id").alias("order_id"), "d", "total", "cantidad",
                      (F.col("total") * F.lit(VE_TAX_FACTOR).cast("decimal(3,2)")).alias("taxed")))
     keys = ["store"]
-    runs = run_dates_frame(spark, run_dates, span=facts.select("d"))
-    day, mtd = ticket_daily(per_ticket_rows(facts, keys, "total", "cantidad", extra=["taxed"]), keys,
-                            unit_round=None, extra=["taxed"])
+    daily = ticket_daily(per_ticket_rows(facts, keys, "total", "cantidad", extra=["taxed"]), keys,
+                         unit_round=None, extra=["taxed"])
+    runs = run_dates_frame(spark, run_dates, span=daily.select("d"))
+    day, mtd = day_and_mtd(daily, keys, extra=["taxed"])
     rows = period_rows(day, mtd, keys, runs, ["sales", "units", "tickets", "lines", "taxed"],
                        last_year=True, types=TYPES)
     details = (rows.where(F.col("cur_rows") > 0)

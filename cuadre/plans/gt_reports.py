@@ -15,11 +15,12 @@ from ..functions.calendar import business_date
 from ..functions.numeric import growth
 from ..operators.periods import date_in_windows, date_windows, run_dates_frame
 from ..operators.report_rows import conform, number_rows, with_totals
+from ..session import materialize
 from ..sources import read_source
 from .fx import fx_rates, rate_as_of
 from .orders import order_lines
 from .pos_reports import report_facts
-from .report_base import (CHANNEL_LABEL, expected_periods, nonmerch_exact, per_ticket_rows, period_rows,
+from .report_base import (CHANNEL_LABEL, day_and_mtd, expected_periods, nonmerch_exact, per_ticket_rows, period_rows,
                           ticket_daily)
 
 REPORT_KEYS = ["market", "run_date", "period"]
@@ -49,7 +50,7 @@ def _pos_leg(spark, root, run_dates, all_units: bool):
     facts = facts.select(section.alias("section"), store.alias("store"), "order_id", "d", "price_subtotal",
                          units.alias("u"))
     keys = ["section", "store"]
-    return ticket_daily(per_ticket_rows(facts, keys, "price_subtotal", "u"), keys)
+    return day_and_mtd(ticket_daily(per_ticket_rows(facts, keys, "price_subtotal", "u"), keys), keys)
 
 
 def _daily(df: DataFrame) -> DataFrame:
@@ -90,7 +91,7 @@ def _usd_rates(spark, root, runs):
            .withColumn("currency", F.lit("GTQ")))
     got = rate_as_of(req, fx_rates(spark, root))
     r = F.round(F.try_divide(F.lit(1).cast("decimal(38,18)"), F.col("units_per_usd_exact")), 4).cast("decimal(18,4)")
-    return got.select("run_date", "period", r.alias("r"))
+    return materialize(got.select("run_date", "period", r.alias("r")))
 
 
 def _gt(spark, root, run_dates, order_leg: DataFrame, pos_day: DataFrame, pos_mtd: DataFrame,
@@ -99,7 +100,7 @@ def _gt(spark, root, run_dates, order_leg: DataFrame, pos_day: DataFrame, pos_mt
     cols = [*keys, "d", "sales", "units", "lines"]
     day = pos_day.select(*cols).unionByName(order_leg.select(*cols))
     mtd = pos_mtd.select(*cols).unionByName(order_leg.select(*cols))
-    day, mtd = _daily(day), _daily(mtd)
+    day, mtd = materialize(_daily(day)), materialize(_daily(mtd))
     runs = run_dates_frame(spark, run_dates, span=day.select("d"))
     rows = period_rows(day, mtd, keys, runs, ["sales", "units", "lines"], last_year=True, types=TYPES)
     rates = F.broadcast(_usd_rates(spark, root, runs))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.numeric import growth
 from ..operators.periods import run_dates_frame
 from ..operators.report_rows import conform, number_rows, with_totals
+from ..session import materialize
 from .ledger import channel_label, journal_revenue, ledger_net_revenue, unit_names
 from .report_base import expected_periods, period_rows, spot_rates, to_usd
 
@@ -31,9 +32,9 @@ def _labelled_daily(spark, root, market, revenue: DataFrame, date_col: str) -> D
     names = unit_names(spark, root).where(F.col("market") == market)
     rows = revenue.where(F.col("market") == market).join(names, ["market", "unit"], "left")
     label, section = channel_label(F.col("market"), F.col("unit"), F.col("name"))
-    return (rows.groupBy(section.alias("section"), label.alias("store"), F.col(date_col).alias("d"))
-            .agg(F.sum("amount").alias("sales"), F.sum("units").alias("units"),
-                 F.count(F.lit(1)).alias("lines")))
+    return materialize(rows.groupBy(section.alias("section"), label.alias("store"), F.col(date_col).alias("d"))
+                       .agg(F.sum("amount").alias("sales"), F.sum("units").alias("units"),
+                            F.count(F.lit(1)).alias("lines")))
 
 
 def _ly_report(spark, root, market, run_dates, daily, currency, null_growth_without_current):

@@ -125,18 +125,6 @@ def data_run_range(spark: SparkSession, root: str) -> tuple[dt.date, dt.date]:
     return lo + dt.timedelta(days=1), hi + dt.timedelta(days=1)
 
 
-def report_rows(spark: SparkSession, root: str, first: dt.date, last: dt.date) -> DataFrame:
-    """Rows of every report due in ``[first, last]``, tagged with the report,
-    as one lazy plan (each report runs once for all of its due dates)."""
-    parts = [conform(REPORTS[name].run(spark, root, run_dates=dates).withColumn("report", F.lit(name)),
-                     BACKFILL_COLUMNS)
-             for name, dates in sorted(due_dates(first, last).items())]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def run_backfill(spark: SparkSession, root: str, first: dt.date, last: dt.date, table_path: str) -> DataFrame:
     """Run every report due in ``[first, last]`` and store its rows in the
     report table at ``table_path``, replacing the rerun partitions.
@@ -209,7 +197,7 @@ def report_status(spark: SparkSession, root: str, first: dt.date | None = None,
     """Flag each due report and run date as ok, empty or missing a rate."""
     first, last = _range(spark, root, first, last)
     if table_path is None:
-        table = report_rows(spark, root, first, last)
+        table = run_backfill(spark, root, first, last, scratch_path(spark, "report_table"))
     else:
         table = read_report_table(spark, table_path, first, last)
     return status_of(spark, root, table, first, last)
@@ -282,7 +270,7 @@ def report_render_html(spark: SparkSession, root: str, first: dt.date | None = N
                        last: dt.date | None = None) -> DataFrame:
     """HTML of every report due in the range (default: the data span)."""
     first, last = _range(spark, root, first, last)
-    return render_html(spark, report_rows(spark, root, first, last))
+    return render_html(spark, run_backfill(spark, root, first, last, scratch_path(spark, "report_table")))
 
 
 def outbox_messages(status: DataFrame, html: DataFrame) -> DataFrame:
@@ -305,7 +293,7 @@ def report_outbox(spark: SparkSession, root: str, first: dt.date | None = None,
     """One message per due report and run date, written to the outbox table
     (partitions of the same report and run date are replaced on rerun)."""
     first, last = _range(spark, root, first, last)
-    table = report_rows(spark, root, first, last)
+    table = run_backfill(spark, root, first, last, scratch_path(spark, "report_table"))
     messages = outbox_messages(status_of(spark, root, table, first, last), render_html(spark, table))
     path = outbox_path or scratch_path(spark, "report_outbox")
     write_partitions(messages.repartition("report", "run_date"), path, ["report", "run_date"])

@@ -18,9 +18,10 @@ from ..functions.text import title_case
 from ..operators.periods import (date_in_windows, date_windows, run_dates_frame,
                                  ts_in_windows)
 from ..operators.report_rows import conform, number_rows, with_totals
+from ..session import materialize
 from ..sources import read_source
 from .pos import pos_lines
-from .report_base import (CHANNEL_LABEL, expected_periods, nonmerch_contains,
+from .report_base import (CHANNEL_LABEL, day_and_mtd, expected_periods, nonmerch_contains,
                           nonmerch_exact, per_ticket_rows, period_rows, spot_rates, ticket_daily,
                           to_usd)
 
@@ -56,9 +57,9 @@ def report_facts(spark: SparkSession, root: str, market: str, run_dates, basis:
 
 def _store_report(spark, root, market, run_dates, facts, keys, unit_col, currency=None,
                   zero_tickets_divisor_one=False, sections=None, order=None):
-    runs = run_dates_frame(spark, run_dates, span=facts.select("d"))
-    per_ticket = per_ticket_rows(facts, keys, "price_subtotal", unit_col)
-    day, mtd = ticket_daily(per_ticket, keys)
+    daily = ticket_daily(per_ticket_rows(facts, keys, "price_subtotal", unit_col), keys)
+    runs = run_dates_frame(spark, run_dates, span=daily.select("d"))
+    day, mtd = day_and_mtd(daily, keys)
     rows = period_rows(day, mtd, keys, runs, ["sales", "units", "tickets", "lines"], types=TICKET_TYPES)
     details = rows.withColumn("market", F.lit(market))
     if "section" not in keys:
@@ -173,9 +174,6 @@ def _seller_daily(facts: DataFrame, keys):
     per_s = (per_st.groupBy(*keys, "seller_id", "d")
              .agg(F.sum("net").alias("net"), F.sum("u").alias("u"), F.count(F.lit(1)).alias("k"),
                   F.sum("_new").alias("new_k"), F.sum("lines").alias("lines")))
-    day = (per_s.groupBy(*keys, "d")
-           .agg(F.sum(F.abs("net")).alias("sales"), F.sum(F.abs("u")).alias("units"),
-                F.sum("k").alias("tickets"), F.sum("lines").alias("lines")))
     part = [*keys, "seller_id", "_m"]
     w_run = Window.partitionBy(*part).orderBy("d").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     w = Window.partitionBy(*part).orderBy("d")
@@ -183,15 +181,20 @@ def _seller_daily(facts: DataFrame, keys):
     for src, name in (("net", "sales"), ("u", "units")):
         staged = (staged.withColumn(f"_c_{name}", F.abs(F.sum(src).over(w_run)))
                   .withColumn(f"_i_{name}", F.col(f"_c_{name}") - F.coalesce(F.lag(f"_c_{name}").over(w), F.lit(0))))
-    mtd = (staged.groupBy(*keys, "d")
-           .agg(F.sum("_i_sales").alias("sales"), F.sum("_i_units").alias("units"),
-                F.sum("new_k").alias("tickets"), F.sum("lines").alias("lines")))
+    daily = materialize(staged.groupBy(*keys, "d")
+                        .agg(F.sum(F.abs("net")).alias("sales"), F.sum(F.abs("u")).alias("units"),
+                             F.sum("k").alias("tickets"), F.sum("lines").alias("lines"),
+                             F.sum("_i_sales").alias("sales_mtd"), F.sum("_i_units").alias("units_mtd"),
+                             F.sum("new_k").alias("tickets_mtd")))
+    day = daily.select(*keys, "d", "sales", "units", "tickets", "lines")
+    mtd = daily.select(*keys, "d", F.col("sales_mtd").alias("sales"), F.col("units_mtd").alias("units"),
+                       F.col("tickets_mtd").alias("tickets"), "lines")
     return day, mtd
 
 
 def _bo(spark, root, run_dates, facts, currency, all_stores: DataFrame | None):
-    runs = run_dates_frame(spark, run_dates, span=facts.select("d"))
     day, mtd = _seller_daily(facts, ["store"])
+    runs = run_dates_frame(spark, run_dates, span=day.select("d"))
     rows = period_rows(day, mtd, ["store"], runs, ["sales", "units", "tickets", "lines"], types=TICKET_TYPES)
     details = rows.withColumn("market", F.lit("BO")).withColumn("section", F.lit("stores"))
     if all_stores is not None:

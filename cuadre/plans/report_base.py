@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from ..functions.calendar import month_start
 from ..operators.periods import day_values, mtd_values
 from ..plans.fx import fx_rates, rate_as_of
+from ..session import materialize
 
 PERIODS = ("day", "mtd")
 
@@ -57,22 +58,21 @@ def expected_sections(runs: DataFrame, market: str, sections: Sequence[str]) ->
 
 
 def ticket_daily(per_ticket: DataFrame, keys: Sequence[str],
-                 unit_round: int | None = 2, extra: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
-    """Day values and month-to-date increments from per-(group, ticket, day) rows.
+                 unit_round: int | None = 2, extra: Sequence[str] = ()) -> DataFrame:
+    """Per (group, day) values from per-(group, ticket, day) rows, written once.
 
     ``per_ticket`` holds ``keys``, ``order_id``, ``d``, ``sales``, ``q`` and
     ``lines``. Units are the sum over tickets of the ticket's quantity rounded
     to ``unit_round`` decimals (no rounding when None); tickets are distinct
-    order ids. ``extra`` names further additive columns. Both frames hold
-    ``keys, d, sales, units, tickets, lines`` and the ``extra`` columns.
+    order ids. The result holds ``sales``, ``lines`` and the ``extra``
+    columns (additive), the day's own ``units_day`` and ``tickets_day``, and
+    the month-to-date increments ``units_mtd`` and ``tickets_mtd``; see
+    :func:`day_and_mtd` for the two views. It is materialized, so the facts
+    behind it are processed once however often the periods read it.
     """
     def rnd(c):
         return F.round(c, unit_round) if unit_round is not None else c
 
-    day = (per_ticket.groupBy(*keys, "d")
-           .agg(F.sum("sales").alias("sales"), F.sum(rnd(F.col("q"))).alias("units"),
-                F.count(F.lit(1)).alias("tickets"), F.sum("lines").alias("lines"),
-                *[F.sum(c).alias(c) for c in extra]))
     part = [*keys, "order_id", "_m"]
     w_run = Window.partitionBy(*part).orderBy("d").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     w = Window.partitionBy(*part).orderBy("d")
@@ -80,10 +80,19 @@ def ticket_daily(per_ticket: DataFrame, keys: Sequence[str],
               .withColumn("_r", rnd(F.sum("q").over(w_run)))
               .withColumn("_inc", F.col("_r") - F.coalesce(F.lag("_r").over(w), F.lit(0)))
               .withColumn("_new", (F.row_number().over(w) == 1).cast("long")))
-    mtd = (staged.groupBy(*keys, "d")
-           .agg(F.sum("sales").alias("sales"), F.sum("_inc").alias("units"),
-                F.sum("_new").alias("tickets"), F.sum("lines").alias("lines"),
-                *[F.sum(c).alias(c) for c in extra]))
+    daily = (staged.groupBy(*keys, "d")
+             .agg(F.sum("sales").alias("sales"), F.sum("lines").alias("lines"),
+                  F.sum(rnd(F.col("q"))).alias("units_day"), F.count(F.lit(1)).alias("tickets_day"),
+                  F.sum("_inc").alias("units_mtd"), F.sum("_new").alias("tickets_mtd"),
+                  *[F.sum(c).alias(c) for c in extra]))
+    return materialize(daily)
+
+
+def day_and_mtd(daily: DataFrame, keys: Sequence[str], extra: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """The day view and the month-to-date increment view of :func:`ticket_daily`."""
+    base = [*keys, "d", "sales", "lines", *extra]
+    day = daily.select(*base, F.col("units_day").alias("units"), F.col("tickets_day").alias("tickets"))
+    mtd = daily.select(*base, F.col("units_mtd").alias("units"), F.col("tickets_mtd").alias("tickets"))
     return day, mtd
 
 
@@ -137,7 +146,7 @@ def spot_rates(spark: SparkSession, root: str, runs: DataFrame, currency: str,
     before ``runs[at]`` (local units per USD, exact decimal)."""
     req = runs.select("run_date", F.col(at).alias("as_of")).withColumn("currency", F.lit(currency))
     got = rate_as_of(req, fx_rates(spark, root))
-    return got.select("run_date", F.col("units_per_usd_exact").alias("rate"))
+    return materialize(got.select("run_date", F.col("units_per_usd_exact").alias("rate")))
 
 
 def to_usd(amount: Column, rate: Column) -> Column:

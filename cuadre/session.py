@@ -62,6 +62,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
+def materialize(df):
+    """Write ``df`` to the checkpoint folder and continue from the written
+    copy: the work above runs once, and the plan below starts fresh."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh location under the checkpoint folder for a job's own tables."""
     base = checkpoint_dir(spark)

@@ -12,7 +12,7 @@ def spark():
     from cuadre.session import build_session
 
     s = build_session("local[4]", "cuadre-tests", shuffle_partitions=4,
-                      extra={"spark.ui.showConsoleProgress": "false"})
+                      extra={"spark.ui.showConsoleProgress": "false", "spark.driver.memory": "6g"})
     s.sparkContext.setLogLevel("ERROR")
     yield s
 
