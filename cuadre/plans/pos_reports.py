@@ -51,8 +51,9 @@ def report_facts(spark: SparkSession, root: str, market: str, run_dates, basis:
     lines = lines.where(F.col("market") == market)
     if states:
         lines = lines.where(F.col("state").isin(states))
-    date_col = "line_business_date" if basis == "line" else "header_business_date"
-    return lines.withColumn("d", F.col(date_col)).where(date_in_windows(F.col("d"), windows))
+    if basis == "line":  # the timestamp bounds already select exactly these days
+        return lines.withColumn("d", F.col("line_business_date"))
+    return lines.withColumn("d", F.col("header_business_date")).where(date_in_windows(F.col("d"), windows))
 
 
 def _store_report(spark, root, market, run_dates, facts, keys, unit_col, currency=None,
