@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from cuadre.operators.periods import date_windows, mtd_values, run_dates_frame
-from cuadre.plans.report_base import per_ticket_rows, ticket_daily
+from cuadre.plans.report_base import day_and_mtd, per_ticket_rows, ticket_daily
 
 
 def test_period_anchors(spark):
@@ -63,7 +63,7 @@ def test_ticket_increments_match_brute_force(spark):
             lines.append(("S", order, d, Decimal(rnd.randint(1, 900)) / 100, Decimal(rnd.randint(-3, 7)) / 7))
     lines = [(s, o, d, p, q.quantize(Decimal("0.001"))) for s, o, d, p, q in lines]
     facts = spark.createDataFrame(lines, "store string, order_id long, d date, price decimal(18,2), qty decimal(18,3)")
-    day, mtd = ticket_daily(per_ticket_rows(facts, ["store"], "price", "qty"), ["store"])
+    day, mtd = day_and_mtd(ticket_daily(per_ticket_rows(facts, ["store"], "price", "qty"), ["store"]), ["store"])
     run_dates = [dt.date(2024, 5, 2) + dt.timedelta(days=i) for i in range(45)]
     runs = run_dates_frame(spark, run_dates)
     got = {r.run_date: (r.units, r.tickets) for r in
