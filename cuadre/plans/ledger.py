@@ -4,9 +4,9 @@ journal entries.
 A document is ``(market, obj_type, doc_entry)``; invoice (``'13'``) and
 credit-note (``'14'``) numbers overlap, so every join to a document uses all
 three. Ledger lines are distinct by ``(market, obj_type, doc_entry,
-vis_order)``; journal lines by ``(market, trans_id, line_id)``. Both tables
-are partitioned by the document key once and every per-document step
-(line counts, positions, discount shares) reuses that partitioning.
+vis_order)``; journal lines by ``(market, trans_id, line_id)``. Copies are
+removed by aggregates whose partial step runs map-side, so repeated
+exports collapse before any shuffle.
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ def on_revenue_account(market: Column, account: Column) -> Column:
 def ledger_lines(spark: SparkSession, root: str) -> DataFrame:
     """Distinct ledger lines (repeated exports of a line are copies)."""
     lines = read_source(spark, root, "ledger_line")
-    return lines.repartition(*DOC_KEY).dropDuplicates([*DOC_KEY, "vis_order"])
+    return lines.dropDuplicates([*DOC_KEY, "vis_order"])
 
 
 def journal_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -5,12 +5,15 @@ distinct ticket line that has a header, joined to the header's current
 version, its store and the product category, with business dates under the
 05:00 cut-off.
 
-Plan shape: the lines are hash-partitioned once by ``order_id``. The copy
-removal (``order_id, id``), the join to the current headers (aggregated by
-``id``, the same partitioning) and every later per-ticket step reuse that
-partitioning, so the largest table crosses the network once. Store and
-product are fixed-size dimensions, joined by broadcast when Spark's size
-estimate allows it and by sort-merge otherwise.
+Plan shape: copies of a line are removed by an aggregate whose partial step
+runs map-side, so even a line repeated across a third of the input leaves
+at most one row per input partition before the shuffle. The join to the
+current headers (aggregated by ``id``, also map-side first) then
+hash-partitions the distinct lines by ``order_id``, and every later
+per-ticket step reuses that partitioning; AQE may split a hot ticket's
+partition in that join. Store and product are fixed-size dimensions,
+joined by broadcast when Spark's size estimate allows it and by
+sort-merge otherwise.
 """
 
 from __future__ import annotations
@@ -47,7 +50,7 @@ def pos_order_current(spark: SparkSession, root: str) -> DataFrame:
     from .pos_merge import current_from_versions
 
     orders = read_source(spark, root, "pos_order")
-    return current_from_versions(orders.repartition("id").dropDuplicates())
+    return current_from_versions(orders.dropDuplicates())
 
 
 def pos_lines(spark: SparkSession, root: str, line_filter=None,
@@ -61,7 +64,7 @@ def pos_lines(spark: SparkSession, root: str, line_filter=None,
     lines = read_source(spark, root, "pos_order_line")
     if line_filter is not None:
         lines = lines.where(line_filter)
-    lines = lines.repartition("order_id").dropDuplicates(["order_id", "id"])
+    lines = lines.dropDuplicates(["order_id", "id"])
     keep = ["id", *dict.fromkeys(["state", "config_id", *header_cols])]
     headers = current_headers(spark, root, keep)
     hdr = headers.select(F.col("id").alias("order_id"),

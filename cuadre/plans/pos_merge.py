@@ -48,7 +48,7 @@ def merge_pos_orders(spark: SparkSession, table_dir: str, batch: DataFrame) -> D
     """
     versions_path = os.path.join(table_dir, "versions")
     current_path = os.path.join(table_dir, "current")
-    fresh = batch.select(*POS_ORDER_COLUMNS).repartition("id").dropDuplicates()
+    fresh = batch.select(*POS_ORDER_COLUMNS).dropDuplicates()
     seen = _read_or_none(spark, versions_path)
     if seen is not None:
         same = [fresh[c].eqNullSafe(seen[c]) for c in POS_ORDER_COLUMNS]
