@@ -125,18 +125,37 @@ def data_run_range(spark: SparkSession, root: str) -> tuple[dt.date, dt.date]:
     return lo + dt.timedelta(days=1), hi + dt.timedelta(days=1)
 
 
-def run_backfill(spark: SparkSession, root: str, first: dt.date, last: dt.date, table_path: str) -> DataFrame:
+def write_report(report: DataFrame, path: str) -> None:
+    """Store one report's rows partitioned by market and run date; a rerun
+    replaces the partitions of the run dates it covers."""
+    write_partitions(report.repartition("market", "run_date"), path, ["market", "run_date"])
+
+
+def run_backfill(spark: SparkSession, root: str, first: dt.date, last: dt.date, table_path: str,
+                 status_path: str | None = None, outbox_path: str | None = None) -> DataFrame:
     """Run every report due in ``[first, last]`` and store its rows in the
     report table at ``table_path``, replacing the rerun partitions.
 
     Each report is written by its own job, so a stop loses at most the
-    report being written and a rerun replaces exactly its partitions.
+    report being written and a rerun replaces exactly its partitions. When
+    ``status_path`` or ``outbox_path`` is given, the run's status rows and
+    outbox messages are written there too (also replaced per report and
+    run date).
     """
     for name, dates in sorted(due_dates(first, last).items()):
         rows = conform(REPORTS[name].run(spark, root, run_dates=dates).withColumn("report", F.lit(name)),
                        BACKFILL_COLUMNS)
         write_partitions(rows.repartition("report", "run_date"), table_path, ["report", "run_date"])
-    return read_report_table(spark, table_path, first, last)
+    table = read_report_table(spark, table_path, first, last)
+    if status_path or outbox_path:
+        status = status_of(spark, root, table, first, last)
+        if status_path:
+            write_partitions(status.repartition("report", "run_date"), status_path, ["report", "run_date"])
+            status = spark.read.parquet(status_path).where(F.col("run_date").between(F.lit(first), F.lit(last)))
+        if outbox_path:
+            messages = outbox_messages(status, render_html(spark, table))
+            write_partitions(messages.repartition("report", "run_date"), outbox_path, ["report", "run_date"])
+    return table
 
 
 def read_report_table(spark: SparkSession, table_path: str, first: dt.date, last: dt.date) -> DataFrame:
@@ -153,12 +172,15 @@ def _range(spark, root, first, last):
 
 def report_backfill(spark: SparkSession, root: str, first: dt.date | None = None, last: dt.date | None = None,
                     table_path: str | None = None) -> DataFrame:
-    """Every report due over a range of run dates, stored in one report table.
+    """Every report due over a range of run dates, stored in one report table,
+    with the run's status rows and outbox messages written beside it.
 
     Without a range, every run date of the data span is run.
     """
     first, last = _range(spark, root, first, last)
-    return run_backfill(spark, root, first, last, table_path or scratch_path(spark, "report_table"))
+    table_path = table_path or scratch_path(spark, "report_table")
+    return run_backfill(spark, root, first, last, table_path, status_path=table_path + "_status",
+                        outbox_path=table_path + "_outbox")
 
 
 def _report_rates(spark, root, calendar: DataFrame) -> DataFrame:

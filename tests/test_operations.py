@@ -72,6 +72,8 @@ def test_backfill_rerun_replaces_partitions(spark, small, tmp_path):
     assert {"report_bo_month", "report_gt_month", "report_mx_all_units", "report_sv", "report_cr"} <= reports
     status = operations.report_status(spark, small, first, last, table_path=table)
     assert status.count() == status.select("report", "run_date").distinct().count()
+    outbox = spark.read.parquet(table + "_outbox")
+    assert outbox.count() == outbox.select("report", "run_date").distinct().count() == status.count()
     assert {r.status for r in status.collect()} <= {"ok", "empty", "no_rate"}
 
 

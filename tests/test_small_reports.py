@@ -13,6 +13,7 @@ T = dt.datetime
 
 @pytest.fixture(scope="module")
 def root(spark, tmp_path_factory):
+    # Made-up stores, sellers, tickets, documents and feed rates for the test.
     folder = str(tmp_path_factory.mktemp("small"))
     config = [
         (1, "SV001", "Portal A", "SV", "store", "R1", "USD"),
