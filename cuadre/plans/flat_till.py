@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.numeric import growth, money, qty, whole_ratio
+from ..functions.numeric import growth, money, whole_ratio
 from ..operators.periods import date_in_windows, date_windows, run_dates_frame
 from ..operators.report_rows import conform, number_rows, with_totals
 from ..sources import read_source

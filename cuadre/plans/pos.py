@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.calendar import business_date, business_hour, iso_weekday, month_start
@@ -131,16 +131,11 @@ def hourly_sales_profile(spark: SparkSession, root: str) -> DataFrame:
     lines = pos_lines(spark, root).withColumn("business_hour", business_hour(F.col("create_date")))
     per_hour = (lines.groupBy("market", "store_id", "business_hour")
                 .agg(money(F.sum("price_subtotal")).alias("sales"), F.count(F.lit(1)).alias("lines")))
-    total = F.sum("sales").over(_store_window())
+    total = F.sum("sales").over(Window.partitionBy("market", "store_id"))
     return per_hour.withColumn(
         "share", F.when(total != 0, F.col("sales").cast("double") / total.cast("double")))
 
 
-def _store_window():
-    from pyspark.sql import Window
-    return Window.partitionBy("market", "store_id")
-
-
 def weekday_sales_profile(spark: SparkSession, root: str) -> DataFrame:
     """Average invoiced POS sales per store for each ISO weekday."""
     lines = pos_lines(spark, root).where(F.col("state") == "invoiced")
@@ -155,8 +150,6 @@ def weekday_sales_profile(spark: SparkSession, root: str) -> DataFrame:
 def category_sales_month(spark: SparkSession, root: str) -> DataFrame:
     """Monthly invoiced POS sales and units per market and product category,
     with each category's share of the market's month."""
-    from pyspark.sql import Window
-
     lines = pos_lines(spark, root).where(F.col("state") == "invoiced")
     per_cat = (lines.groupBy("market", month_start(F.col("line_business_date")).alias("month"), "categ_name")
                .agg(money(F.sum("price_subtotal")).alias("sales"), qty(F.sum("qty")).alias("units"),

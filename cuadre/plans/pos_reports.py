@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.calendar import month_start
-from ..functions.numeric import money, whole_ratio
+from ..functions.numeric import whole_ratio
 from ..functions.text import title_case
 from ..operators.periods import (date_in_windows, date_windows, run_dates_frame,
                                  ts_in_windows)

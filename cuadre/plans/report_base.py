@@ -52,11 +52,6 @@ def expected_periods(runs: DataFrame, market: str) -> DataFrame:
             .withColumn("period", F.explode(F.array(*[F.lit(p) for p in PERIODS]))))
 
 
-def expected_sections(runs: DataFrame, market: str, sections: Sequence[str]) -> DataFrame:
-    return expected_periods(runs, market).withColumn(
-        "section", F.explode(F.array(*[F.lit(s) for s in sections])))
-
-
 def ticket_daily(per_ticket: DataFrame, keys: Sequence[str],
                  unit_round: int | None = 2, extra: Sequence[str] = ()) -> DataFrame:
     """Per (group, day) values from per-(group, ticket, day) rows, written once.
