@@ -12,7 +12,9 @@ outbox read that table back instead of recomputing the reports.
 from __future__ import annotations
 
 import datetime as dt
+import os
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,6 +73,9 @@ CADENCES = {
                     "report_pa", "report_sv", "report_ve"],
 }
 
+# Reports run at the same time by a backfill.
+CONCURRENT_REPORTS = 4
+
 BACKFILL_COLUMNS = [
     ("report", "string"), ("market", "string"), ("run_date", "date"), ("period", "string"),
     ("section", "string"), ("row_type", "string"), ("row_no", "int"), ("store", "string"),
@@ -142,10 +147,17 @@ def run_backfill(spark: SparkSession, root: str, first: dt.date, last: dt.date,
     outbox messages are written there too (also replaced per report and
     run date).
     """
-    for name, dates in sorted(due_dates(first, last).items()):
+    def run_one(item):
+        name, dates = item
         rows = conform(REPORTS[name].run(spark, root, run_dates=dates).withColumn("report", F.lit(name)),
                        BACKFILL_COLUMNS)
-        write_partitions(rows.repartition("report", "run_date"), table_path, ["report", "run_date"])
+        write_partitions(rows.drop("report").repartition("run_date"), os.path.join(table_path, f"report={name}"),
+                         ["run_date"])
+
+    # Reports are independent jobs of mostly small stages: running a few at
+    # once keeps the executors busy. Each writes only its own report folder.
+    with ThreadPoolExecutor(max_workers=CONCURRENT_REPORTS) as pool:
+        list(pool.map(run_one, sorted(due_dates(first, last).items())))
     table = read_report_table(spark, table_path, first, last)
     if status_path or outbox_path:
         status = status_of(spark, root, table, first, last)
