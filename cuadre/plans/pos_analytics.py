@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ..functions.calendar import month_start, year_earlier
 from ..functions.numeric import growth, money, qty, whole_ratio
 from ..functions.text import latin_amount, parse_amount, percent_text, title_case, us_amount
+from ..operators.components import connected_components
 from ..sources import read_source
 from .pos import pos_lines
 from .report_base import nonmerch_contains, nonmerch_exact
@@ -354,32 +355,18 @@ def amount_text_parse(spark: SparkSession, root: str) -> DataFrame:
     return texts.select("text", "style", parsed.alias("parsed"))
 
 
-def seller_branch_components(spark: SparkSession, root: str, max_rounds: int = 64) -> DataFrame:
+def seller_branch_components(spark: SparkSession, root: str) -> DataFrame:
     """Groups of stores linked by sellers working in more than one of them.
 
     Each user's branch list links every listed store to the list's least
-    store (a star, not all pairs), and component labels are the least store
-    id reached, propagated one hop per round until no label changes. Each
-    round's labels are checkpointed so the plan does not grow with rounds.
+    store (a star, not all pairs). A store without links is a group of its own.
     """
-    from ..session import checkpoint_dir
-
-    checkpoint_dir(spark)
     stores = read_source(spark, root, "pos_config").select(F.col("id").alias("node"))
     members = (seller_branches(spark, root).join(stores, F.col("branch_id") == F.col("node"), "left_semi"))
     hub = members.groupBy("seller_id").agg(F.min("branch_id").alias("hub"))
-    star = members.join(hub, "seller_id").where(F.col("branch_id") != F.col("hub"))
-    edges = (star.select(F.col("hub").alias("src"), F.col("branch_id").alias("dst"))
-             .unionByName(star.select(F.col("branch_id").alias("src"), F.col("hub").alias("dst")))
-             .distinct().checkpoint())
-    labels = stores.select("node", F.col("node").alias("comp")).checkpoint()
-    for _ in range(max_rounds):
-        hop = edges.join(labels, edges.src == labels.node).select(F.col("dst").alias("node"), "comp")
-        new = (labels.unionByName(hop).groupBy("node").agg(F.min("comp").alias("comp"))).checkpoint()
-        changed = new.join(labels.withColumnRenamed("comp", "old"), "node").where(F.col("comp") != F.col("old")).count()
-        labels = new
-        if changed == 0:
-            break
+    star = members.join(hub, "seller_id").select(F.col("hub").alias("a"), F.col("branch_id").alias("b"))
+    labels = (stores.join(connected_components(star), "node", "left")
+              .select("node", F.coalesce("component", "node").alias("comp")))
     size = labels.groupBy("comp").agg(F.count(F.lit(1)).cast("int").alias("size"))
     sellers = (members.join(labels, F.col("branch_id") == F.col("node"))
                .groupBy("comp").agg(F.count_distinct("seller_id").alias("sellers")))

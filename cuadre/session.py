@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: ANSI arithmetic, wall-clock timestamps kept
 # without zone, adaptive execution for skewed keys and partition sizing.
@@ -51,18 +51,23 @@ def apply_job_conf(spark: SparkSession) -> None:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    The cluster names it in ``spark.checkpoint.dir``; only when that is unset
-    (a local run) is a fresh folder made and recorded in the session.
+    The cluster names it in ``spark.checkpoint.dir``. Only a single-machine
+    (``local``) session may leave it unset; a fresh folder is then made and
+    recorded in the session. Elsewhere each executor would write to its own
+    disk, so that is an error.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
+        master = spark.sparkContext.master
+        if not (master == "local" or master.startswith("local[")):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         path = tempfile.mkdtemp(prefix="cuadre-ckpt-")
         spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
     return path
 
 
-def materialize(df):
+def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the checkpoint folder and continue from the written
     copy: the work above runs once, and the plan below starts fresh."""
     checkpoint_dir(df.sparkSession)
@@ -71,15 +76,12 @@ def materialize(df):
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh location under the checkpoint folder for a job's own tables."""
-    base = checkpoint_dir(spark)
-    return os.path.join(base, f"{name}-{os.getpid()}-{next(_counter)}")
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def _count():
-    n = 0
-    while True:
-        n += 1
-        yield n
-
-
-_counter = _count()
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet in the shared folder and read from there:
+    for larger intermediate tables, of which later steps read few columns."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
