@@ -67,21 +67,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and continue from the written
-    copy: the work above runs once, and the plan below starts fresh."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh location under the checkpoint folder for a job's own tables."""
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once as Parquet in the shared folder and read from there:
-    for larger intermediate tables, of which later steps read few columns."""
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+    """``df`` written once as Parquet in the shared folder and read from there.
+
+    The work above runs once, a lost executor costs no recomputation, and the
+    plan below starts fresh with the table's true size. (A checkpoint keeps the
+    size estimate of its old plan, which multiplies with each join of a loop.)
+    """
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
