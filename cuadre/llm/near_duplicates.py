@@ -154,14 +154,18 @@ def _comparable(n: str, m: str):
     return F.expr(f"100 * least({n}, {m}) >= {SIMILAR_PERCENT} * greatest({n}, {m})")
 
 
-def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``(a, b)`` that are similar enough."""
+def _likely(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs ``(a, b)`` with enough equal coordinates."""
     a = sets.select(F.col("set_id").alias("a"), F.col("signature").alias("sa"))
     b = sets.select(F.col("set_id").alias("b"), F.col("signature").alias("sb"))
-    likely = materialize(pairs.join(a, "a").join(b, "b").mapInArrow(_matching, "a long, b long"))
+    return materialize(pairs.join(a, "a").join(b, "b").mapInArrow(_matching, "a long, b long"))
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs ``(a, b)`` whose full sets are similar enough."""
     left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("right"))
-    return materialize(likely.join(right, "b").join(left, "a").mapInArrow(_confirm, "a long, b long"))
+    return materialize(pairs.join(right, "b").join(left, "a").mapInArrow(_confirm, "a long, b long"))
 
 
 def _posted(nodes: DataFrame) -> DataFrame:
@@ -214,11 +218,12 @@ def _components(rows: DataFrame, sets: DataFrame) -> DataFrame:
                                     *([F.col("group").alias("gc")] if groups else [])), ["value", "centre"]))
         around = materialize(rows.join(centre, "value"))
         others = around.where("group != gc") if groups else around.where("set_id != centre")
-        found = _links(others.where(_comparable("n", "nc")).select(*_ordered("set_id", "centre")).distinct(), sets)
+        pairs = others.where(_comparable("n", "nc")).select(*_ordered("set_id", "centre")).distinct()
+        found = _confirmed(_likely(pairs, sets), sets)
         links = found if links is None else links.union(found)
         groups = connected_components(links)
         rows = _unsettled(around.where("set_id != centre").drop("centre", "nc", "gc"), groups)
-    return connected_components(links.union(_links(_across(rows, sets), sets)))
+    return connected_components(links.union(_confirmed(_across(rows, sets), sets)))
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
