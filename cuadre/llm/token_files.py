@@ -18,6 +18,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,8 @@ from .tables import table
 RANK_BITS = 512
 SEGMENT_TOKENS = 1 << 20
 END_ID = 2
-MOST_UNITS = 400_000
+MOST_UNITS = 1_000_000
+UNITS_A_CALL = 500
 #: A space before other than white space always starts a token of its own.
 _CUT = re.compile(r" (?=\S)")
 _NOT_PLAIN = re.compile(r" (?:\s|$)")
@@ -92,12 +94,33 @@ class UnitEncoder:
 
         self.tokenizer = Tokenizer.from_str(model)
         self.tokenizer.encode_special_tokens = True
+        # In a byte-level vocabulary each character of a token stands for a byte.
+        self.width = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(self.tokenizer.get_vocab_size())])
         self._forget()
 
     def _forget(self):
         self.numbers = _Numbers()
         self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
+    def _learn(self, units: list[str | tuple[str]]) -> None:
+        """Encode new units. Those after a space are joined in runs, for a call
+        costs more than a unit; token widths then tell where each one ends."""
+        runs, i = [], 0
+        while i < len(units):
+            j = i + 1
+            while j < len(units) and j - i < UNITS_A_CALL and not isinstance(units[j], tuple):
+                j += 1
+            first = units[i][0] if isinstance(units[i], tuple) else " " + units[i]
+            runs.append(" ".join([first, *units[i + 1:j]]))
+            i = j
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(runs, add_special_tokens=False)]
+        ids = np.fromiter(chain.from_iterable(found), np.uint32, sum(map(len, found)))
+        width = np.array([len(u[0].encode()) if isinstance(u, tuple) else len(u.encode()) + 1 for u in units], np.int64)
+        ends = np.searchsorted(np.cumsum(self.width[ids]), np.cumsum(width), "left") + 1
+        ends[np.cumsum(width) == 0] = 0
+        self.ends = np.concatenate([self.ends, self.ends[-1] + ends])
+        self.ids = np.concatenate([self.ids, ids])
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and the number of ids of each text."""
         if len(self.numbers) > MOST_UNITS:
@@ -109,10 +132,7 @@ class UnitEncoder:
             units.append(number((parts[0],)))
             units.extend(map(number, parts[1:]))
             sizes.append(len(parts))
-        new = [u[0] if isinstance(u, tuple) else " " + u for u in list(self.numbers)[known:]]
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        self.ids = np.concatenate([self.ids, *(np.array(f, np.uint32) for f in found)]) if found else self.ids
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(f) for f in found], dtype=np.int64)])
+        self._learn(list(islice(self.numbers, known, None)))
         unit = np.array(units, np.int64)
         start, size = self.ends[unit], np.diff(self.ends)[unit]
         total = np.cumsum(size)
