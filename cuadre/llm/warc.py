@@ -47,9 +47,10 @@ def write_archives(pages: DataFrame, path: str) -> None:
     rows = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"),
                         F.coalesce("html", F.lit("")).alias("html"))
     rows = rows.withColumns({"digest": base32_sha1(F.encode("html", "utf-8")), "size": F.octet_length("html")})
-    shared = (rows.where((F.col("size") >= MIN_REVISIT_BYTES) & F.col("page_id").isNotNull())
-              .groupBy("digest").agg(F.max("page_id").alias("response"), F.count(F.lit(1)).alias("n"))
-              .where("n > 1").select("digest", "response"))
+    # As tables these have known sizes, so Spark need not move payloads to join them.
+    shared = materialize(rows.where((F.col("size") >= MIN_REVISIT_BYTES) & F.col("page_id").isNotNull())
+                         .groupBy("digest").agg(F.max("page_id").alias("response"), F.count(F.lit(1)).alias("n"))
+                         .where("n > 1").select("digest", "response"))
     rows = rows.join(shared, "digest", "left")
     revisit = F.coalesce((F.col("response") != F.col("page_id")) & (F.col("size") >= MIN_REVISIT_BYTES), F.lit(False))
 
@@ -63,10 +64,10 @@ def write_archives(pages: DataFrame, path: str) -> None:
               F.when(revisit, F.concat(F.lit("WARC-Refers-To: "), name("response"))),
               F.concat(F.lit("Content-Length: "), F.when(revisit, 0).otherwise(F.col("size")).cast("string")), F.lit("")]
     record = F.concat(F.concat_ws("\r\n", *fields), F.lit("\r\n"), F.when(revisit, "").otherwise(F.col("html")))
-    total = rows.agg(F.sum(F.col("size") + 400)).first()[0] or 0
+    mean = rows.agg(F.avg(F.col("size") + 400)).first()[0] or 1
     # Every record ends with two line breaks, which are this writer's line end.
-    (rows.select(record.alias("value")).repartition(int(total // FILE_BYTES) + 1)
-     .write.option("lineSep", END).text(path))
+    (rows.select(record.alias("value")).write.option("lineSep", END)
+     .option("maxRecordsPerFile", int(FILE_BYTES // mean) + 1).text(path))
 
 
 def _header(data: bytes, at: int) -> tuple[int, int] | None:
@@ -130,7 +131,8 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
     """The records of all archives under ``path``: ``record_id``, ``url``,
     ``record_type``, ``refers_to``, ``payload_bytes``, ``payload_digest`` and, if
     wanted, ``payload``. Archives are read whole and may have up to 2 GB each."""
-    entries = record_entries(spark, path).groupBy("path").agg(F.sort_array(F.collect_list("offset")).alias("entries"))
+    entries = materialize(record_entries(spark, path).groupBy("path")
+                          .agg(F.sort_array(F.collect_list("offset")).alias("entries")))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
