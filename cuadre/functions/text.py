@@ -55,3 +55,20 @@ def parse_amount(text: Column, style: str) -> Column:
         raise ValueError(f"unknown number style {style!r}")
     number = F.when(plain.rlike(_NUMBER), F.trim(plain).try_cast("decimal(18,2)"))
     return F.coalesce(number, F.lit(0).cast("decimal(18,2)"))
+
+
+MONTHS = "ENERO FEBRERO MARZO ABRIL MAYO JUNIO JULIO AGOSTO SEPTIEMBRE OCTUBRE NOVIEMBRE DICIEMBRE".split()
+
+
+def spanish_day(day: Column) -> Column:
+    """A date as day and month in upper-case Spanish: ``5 DE JUNIO``."""
+    month = F.element_at(F.array(*[F.lit(m) for m in MONTHS]), F.month(day))
+    return F.concat(F.dayofmonth(day).cast("string"), F.lit(" DE "), month)
+
+
+def period_label(period: Column, run_date: Column) -> Column:
+    """What a report section covers: the day before the run date, or the month up
+    to that day."""
+    last = F.date_sub(run_date, 1)
+    return F.when(period == "day", F.concat(F.lit("INFORME DIARIO "), spanish_day(last))).otherwise(
+        F.concat(F.lit("INFORME ACUMULADO DEL 1 AL "), spanish_day(last)))

@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import percent_text, us_amount
+from ..functions.text import period_label, percent_text, us_amount
 from ..operators.report_rows import conform
 from ..session import scratch_path
 from ..sources.sinks import write_partitions
@@ -288,8 +288,7 @@ def render_html(spark: SparkSession, table: DataFrame) -> DataFrame:
     period_rank = F.when(F.col("period") == "day", F.lit(0)).otherwise(F.lit(1))
     section_rank = (F.when(F.col("section") == "stores", F.lit(0)).when(F.col("section") == "channel", F.lit(1))
                     .otherwise(F.lit(2)))
-    title = F.concat_ws(" ", F.col("market"), F.upper("period"), F.col("section"),
-                        F.date_format("run_date", "yyyy-MM-dd"))
+    title = F.concat_ws(" ", "market", "section", period_label(F.col("period"), F.col("run_date")))
     section_html = F.concat(F.lit("<h3>"), _esc(title), F.lit("</h3><table><thead>"), F.col("header"),
                             F.lit("</thead><tbody>"), F.col("body"), F.lit("</tbody></table>"))
     docs = (sections.select("report", "run_date", "market",

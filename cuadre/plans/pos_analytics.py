@@ -272,11 +272,11 @@ def late_sync_impact(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_daily_tickets(spark: SparkSession, root: str) -> DataFrame:
     """Exact sales and estimated distinct tickets per market and business day
-    (HyperLogLog++, about 1% standard error)."""
+    (a HyperLogLog sketch that is close to exact for small counts)."""
     lines = pos_lines(spark, root)
     return (lines.groupBy("market", F.col("line_business_date").alias("business_date"))
             .agg(money(F.sum("price_subtotal")).alias("sales"),
-                 F.approx_count_distinct("order_id", 0.01).alias("tickets")))
+                 F.hll_sketch_estimate(F.hll_sketch_agg("order_id", 16)).alias("tickets")))
 
 
 def approx_distinct_customers(spark: SparkSession, root: str) -> DataFrame:

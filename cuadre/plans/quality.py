@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 
 from ..sources import read_source
 from ..sources.fx_feed import quarantined_fx_payloads
+from ..sources.sinks import write_partitions
 
 AUDIT_COLUMNS = ["table_name", "check", "failed", "total"]
 
 
 def _audit_row(table: str, check: str, counts: DataFrame) -> DataFrame:
-    """``counts`` is a one-row frame with ``failed`` and ``total``."""
+    """``counts`` is a one-row frame with ``failed`` and ``total`` (NULL: 0)."""
     return counts.select(F.lit(table).alias("table_name"), F.lit(check).alias("check"),
-                         F.col("failed").cast("long").alias("failed"), F.col("total").cast("long").alias("total"))
+                         *[F.coalesce(F.col(c).cast("long"), F.lit(0).cast("long")).alias(c) for c in ("failed", "total")])
 
 
 def _repeats(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -98,13 +99,12 @@ def write_quality_audit(spark: SparkSession, root: str, out_dir: str, run_id: st
     unreadable FX payloads of the run.
     """
     audit = source_quality_audit(spark, root).withColumn("run_id", F.lit(run_id))
-    audit.write.mode("overwrite").partitionBy("run_id").parquet(os.path.join(out_dir, "audit"))
+    write_partitions(audit, os.path.join(out_dir, "audit"), ["run_id"])
     quarantine = {
         "orphan_pos_lines": orphan_pos_lines(spark, root),
         "orphan_order_lines": orphan_order_lines(spark, root),
         "bad_fx_payloads": quarantined_fx_payloads(read_source(spark, root, "fx_snapshot")),
     }
     for name, df in quarantine.items():
-        (df.withColumn("run_id", F.lit(run_id)).write.mode("overwrite").partitionBy("run_id")
-         .parquet(os.path.join(out_dir, "quarantine", name)))
+        write_partitions(df.withColumn("run_id", F.lit(run_id)), os.path.join(out_dir, "quarantine", name), ["run_id"])
     return spark.read.parquet(os.path.join(out_dir, "audit")).where(F.col("run_id") == run_id)

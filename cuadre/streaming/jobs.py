@@ -19,11 +19,20 @@ from ..functions.calendar import business_date
 from ..functions.numeric import money, qty
 from ..session import scratch_path
 from ..sources import SCHEMAS, read_source, source_path
+from ..sources.files import exists, is_folder
 from ..sources.fx_feed import parse_fx_payloads, quarantined_fx_payloads
 from ..sources.sinks import write_partitions
 from ..plans.pos import current_headers
 
 
+STORED_LINES = ("line_id bigint, order_id bigint, market string, store_id bigint, price_subtotal decimal(18,2), "
+                "business_date date, batch_id bigint")
+DAY_TOTALS = ("market string, store_id bigint, sales decimal(18,2), lines bigint, tickets bigint, "
+              "business_date date")
+TILL_PARTIALS = ("store string, date date, id bigint, sales decimal(28,2), units decimal(28,3), rows bigint, "
+                 "batch_id bigint")
+
+
 def source_stream(spark: SparkSession, root: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A source read as a stream of files, with its declared schema.
 
@@ -34,9 +43,17 @@ def source_stream(spark: SparkSession, root: str, name: str, files_per_batch: in
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if os.path.isdir(path):
+    if is_folder(spark, path):
         return reader.parquet(path)
-    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    folder, _, file = path.rpartition("/")
+    return reader.option("pathGlobFilter", file).parquet(folder or "/")
+
+
+def _state_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A state table, empty while no batch has written rows."""
+    if not exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def _run(query_builder, checkpoint: str):
@@ -61,13 +78,13 @@ def stream_pos_day_totals(spark: SparkSession, root: str, state_dir: str | None
                                                             F.col("id").alias("store_id"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        lines = (batch.dropDuplicates(["id"]).join(headers, "order_id").join(F.broadcast(stores), "config_id")
+        lines = (batch.dropDuplicates(["id"]).join(headers, "order_id").join(stores, "config_id")
                  .select(F.col("id").alias("line_id"), "order_id", "market", "store_id",
                          business_date(F.col("create_date")).alias("business_date"), "price_subtotal")
                  .withColumn("batch_id", F.lit(batch_id)))
         write_partitions(lines, lines_path, ["business_date", "batch_id"])
         touched = lines.select("business_date").distinct()
-        stored = spark.read.parquet(lines_path).join(F.broadcast(touched), "business_date", "left_semi")
+        stored = _state_table(spark, lines_path, STORED_LINES).join(touched, "business_date", "left_semi")
         totals = (stored.dropDuplicates(["line_id"]).groupBy("market", "store_id", "business_date")
                   .agg(money(F.sum("price_subtotal")).alias("sales"), F.count(F.lit(1)).alias("lines"),
                        F.count_distinct("order_id").alias("tickets")))
@@ -75,11 +92,7 @@ def stream_pos_day_totals(spark: SparkSession, root: str, state_dir: str | None
 
     stream = source_stream(spark, root, "pos_order_line", files_per_batch)
     _run(stream.writeStream.foreachBatch(apply), os.path.join(state, "checkpoint"))
-    if not os.path.exists(totals_path):
-        return spark.createDataFrame([], "market string, store_id bigint, business_date date, sales decimal(18,2), "
-                                         "lines bigint, tickets bigint")
-    out = spark.read.parquet(totals_path)
-    return out.select("market", "store_id", "business_date", "sales", "lines", "tickets")
+    return _state_table(spark, totals_path, DAY_TOTALS).select("market", "store_id", "business_date", "sales", "lines", "tickets")
 
 
 def stream_fx_latest(spark: SparkSession, root: str, state_dir: str | None = None,
@@ -132,13 +145,10 @@ def stream_till_day_sales(spark: SparkSession, root: str, state_dir: str | None
     _run(stream.writeStream.foreachBatch(apply), os.path.join(state, "checkpoint"))
     names = (read_source(spark, root, "pos_config").where(F.col("market") == "VE")
              .select(F.col("code").alias("store"), "name"))
-    if not os.path.exists(partials_path):
-        return spark.createDataFrame([], "store string, date date, name string, sales decimal(18,2), "
-                                         "units decimal(18,3), tickets bigint, rows bigint")
-    per_ticket = (spark.read.parquet(partials_path).groupBy("store", "date", "id")
+    per_ticket = (_state_table(spark, partials_path, TILL_PARTIALS).groupBy("store", "date", "id")
                   .agg(F.sum("sales").alias("sales"), F.sum("units").alias("units"), F.sum("rows").alias("rows")))
     daily = (per_ticket.groupBy("store", "date")
              .agg(money(F.sum("sales")).alias("sales"), qty(F.sum("units")).alias("units"),
                   F.count(F.lit(1)).alias("tickets"), F.sum("rows").cast("long").alias("rows")))
-    return daily.join(F.broadcast(names), "store", "left").select("store", "date", "name", "sales", "units",
+    return daily.join(names, "store", "left").select("store", "date", "name", "sales", "units",
                                                                   "tickets", "rows")

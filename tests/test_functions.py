@@ -97,3 +97,11 @@ def test_fx_payloads(spark):
     assert rates == [(1, "GTQ", 7.8), (1, "Y", 5.0)]
     bad = {r.snapshot_id: r.reason for r in quarantined_fx_payloads(snaps).collect()}
     assert bad == {2: "not json", 3: "rates not an object", 4: "bad date", 5: "not an object"}
+
+
+def test_period_labels(spark):
+    from cuadre.functions.text import period_label
+
+    rows = spark.createDataFrame([("day", dt.date(2024, 6, 6)), ("mtd", dt.date(2024, 3, 1))], "p string, d date")
+    got = [r[0] for r in rows.select(period_label(rows.p, rows.d)).collect()]
+    assert got == ["INFORME DIARIO 5 DE JUNIO", "INFORME ACUMULADO DEL 1 AL 29 DE FEBRERO"]
