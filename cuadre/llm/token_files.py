@@ -182,7 +182,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str) -> DataFrame:
                     done = stop
                 row += len(part)
 
-    return materialize(docs.select("doc_id", "text").orderBy("doc_id", "text").mapInArrow(
+    return materialize(docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text").mapInArrow(
         encode, f"shard long, before long, doc_ids array<{kind.simpleString()}>, sizes array<long>, "
                 f"levels {_LEVELS}"), "token_files")
 
