@@ -101,6 +101,24 @@ def fx_rate_as_of(spark: SparkSession, root: str, as_of_dates: list[dt.date] | N
                       .cast("decimal(18,4)").alias("usd_per_unit"))
 
 
+def seller_rate_fallback(spark: SparkSession, root: str, as_of_dates: list[dt.date] | None = None,
+                         account: int = 23) -> DataFrame:
+    """GTQ rate of every Guatemala seller and date. ``source`` tells whether the
+    seller posted to ``account`` that day or the global rate stands in; both take
+    the latest rate dated on or before the day."""
+    rates = fx_rate_as_of(spark, root, as_of_dates, ["GTQ"]).select("as_of", "usd_per_unit")
+    sellers = read_source(spark, root, "app_user").where("market = 'GT'").select(F.col("id").alias("seller_id")).distinct()
+    dates = with_calendar(sellers) if as_of_dates is None else sellers.withColumn(
+        "as_of", F.explode(F.array(*[F.lit(d) for d in as_of_dates])))
+    posted = (read_source(spark, root, "account_move_line").where(F.col("account_id") == account)
+              .groupBy(F.col("create_uid").alias("seller_id"), F.col("date").alias("as_of"))
+              .agg(F.count(F.lit(1)).alias("postings")))
+    postings = F.coalesce("postings", F.lit(0))
+    return (dates.join(posted, ["seller_id", "as_of"], "left").join(rates, "as_of", "left")
+            .select("as_of", "seller_id", postings.alias("postings"),
+                    F.when(postings > 0, "seller").otherwise("global").alias("source"), "usd_per_unit"))
+
+
 def fx_feed_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Calendar dates on which a currency has no feed rate, with the earlier
     date whose rate stands in and how many days old it is."""

@@ -76,4 +76,8 @@ SCHEMAS: dict[str, T.StructType] = {
         ("id", T.LongType()), ("c_numero", T.StringType()),
         ("c_localidad", T.StringType()), ("c_concepto", T.StringType()),
         ("f_fecha", TS), ("cantidad", QTY), ("total", MONEY)),
+    "account_move_line": _schema(
+        ("id", T.LongType()), ("move_id", T.LongType()), ("account_id", T.LongType()),
+        ("create_uid", T.LongType()), ("date", T.DateType()), ("currency_code", T.StringType()),
+        ("debit", MONEY), ("credit", MONEY)),
 }

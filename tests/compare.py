@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["pos_config", "product", "app_user", "fx_snapshot", "pos_order", "pos_order_line",
+TABLES = ["account_move_line", "pos_config", "product", "app_user", "fx_snapshot", "pos_order", "pos_order_line",
           "sale_order", "sale_order_line", "ledger_line", "journal_line", "flat_invoice", "till_txn"]
 
 
