@@ -14,7 +14,10 @@ their sets share at least 75 % of their union.
    one component needs no further comparison. The other nodes are compared with
    the next central one, ``CENTRES`` times in all.
 4. Nodes under one value that are still in different components are compared
-   pair by pair, in blocks, so no link between components is missed.
+   pair by pair, in blocks, so no link between components is missed. A block also
+   holds the least ``SAMPLE`` shingle hashes of each set, which for most texts is all of
+   them. Many edits of one text are nearly similar enough to each other; the
+   sample settles those pairs inside the block.
 
 Posted nodes get a longer signature. Compared nodes with at least ``MATCHES`` of
 its 512 coordinates in common are confirmed on their full sets. A pair at exactly 75 % is missed with odds of one in a million.
@@ -42,6 +45,8 @@ POSTED_MATCHES = 11
 SIMILAR_PERCENT = 75
 CENTRES = 2
 BLOCK_NODES = 1000
+SAMPLE = 2048
+SAMPLED_PERCENT = 70
 
 _STEPS = mixed(np.arange(101, 101 + SHINGLE_WORDS, dtype=np.uint64)) | np.uint64(1)
 _COORDINATE = mixed(np.arange(1001, 1001 + COORDINATES, dtype=np.uint64)) | np.uint64(1)
@@ -107,7 +112,9 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 codes = (_signatures(sets, COORDINATES) >> np.uint64(20)).astype(np.uint8)
                 yield pa.RecordBatch.from_arrays(
                     [_longs(_set_ids(sets)), pa.array([c.tobytes() for c in codes], pa.binary()),
-                     pa.array([s.tobytes() for s in sets], pa.binary())], ["set_id", "signature", "shingles"])
+                     pa.array([(s[:SAMPLE] >> np.uint64(32)).astype(np.uint32).tobytes() for s in sets], pa.binary()),
+                     pa.array([s.tobytes() for s in sets], pa.binary())],
+                    ["set_id", "signature", "sample", "shingles"])
 
 
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,6 +134,20 @@ def _matching(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array((x == y).sum(1) >= MATCHES))
 
 
+def _may_be_similar(x: np.ndarray, y: np.ndarray) -> bool:
+    """Whether two sets can be similar enough, by their samples. Sets within
+    ``SAMPLE`` are compared whole. Of longer ones the hashes up to the end of the shorter
+    range are compared, at least ``SAMPLE`` of the union; ``SAMPLED_PERCENT`` is
+    five standard deviations below the wanted similarity. Hashes cut to 32 bits
+    can only make sets look more alike."""
+    ends = [s[-1] for s in (x, y) if len(s) == SAMPLE]
+    if ends:
+        x, y = (s[:np.searchsorted(s, min(ends), "right")] for s in (x, y))
+    both = np.sort(np.concatenate([x, y]))
+    common = np.count_nonzero(both[1:] == both[:-1])
+    return 100 * common >= (SAMPLED_PERCENT if ends else SIMILAR_PERCENT) * (len(both) - common)
+
+
 def _compare_block(block: pa.Table) -> pa.Table:
     """Pairs in different components with enough equal coordinates. A block of
     two chunks pairs one with the other, a block of one chunk with itself. A pair
@@ -135,6 +156,7 @@ def _compare_block(block: pa.Table) -> pa.Table:
     chunk = block["chunk"].to_numpy()
     ids, group, n = (block[c].to_numpy() for c in ("set_id", "group", "n"))
     codes = np.frombuffer(b"".join(block["signature"].to_pylist()), np.uint8).reshape(-1, COORDINATES)
+    samples = [np.frombuffer(s, np.uint32) for s in block["sample"].to_pylist()]
     value, values = block["value"][0].as_py(), [set(v) for v in block["values"].to_pylist()]
     right = np.flatnonzero(chunk == j)
     found = [(ids[:0], ids[:0])]
@@ -143,7 +165,8 @@ def _compare_block(block: pa.Table) -> pa.Table:
                                                 >= SIMILAR_PERCENT * np.maximum(n[right], n[x]))]
         y = y[ids[y] > ids[x]] if i == j else y
         y = y[(codes[y] == codes[x]).sum(1) >= MATCHES]
-        y = y[[min(values[x] & values[other]) == value for other in y]] if len(y) else y
+        y = np.array([other for other in y if min(values[x] & values[other]) == value
+                      and _may_be_similar(samples[x], samples[other])], np.int64)
         found.append((np.minimum(ids[y], ids[x]), np.maximum(ids[y], ids[x])))
     a, b = (np.concatenate(side) for side in zip(*found))
     return pa.table({"a": a, "b": b})
@@ -201,11 +224,11 @@ def _across(rows: DataFrame, sets: DataFrame) -> DataFrame:
     ``BLOCK_NODES`` nodes, and each pair of chunks is one group."""
     chunks = rows.groupBy("value").agg(F.ceil(F.count(F.lit(1)) / BLOCK_NODES).cast("int").alias("chunks"))
     values = rows.groupBy("set_id").agg(F.collect_set("value").alias("values"))
-    return (rows.join(chunks, "value").join(values, "set_id").join(sets.select("set_id", "signature"), "set_id")
+    return (rows.join(chunks, "value").join(values, "set_id").join(sets.select("set_id", "signature", "sample"), "set_id")
             .withColumn("chunk", F.pmod(F.xxhash64("set_id"), F.col("chunks")).cast("int"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
             .select("value", F.least("chunk", "other").alias("i"), F.greatest("chunk", "other").alias("j"),
-                    "chunk", "set_id", "group", "n", "signature", "values")
+                    "chunk", "set_id", "group", "n", "signature", "sample", "values")
             .groupBy("value", "i", "j").applyInArrow(_compare_block, "a long, b long"))
 
 
@@ -244,7 +267,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     posted = materialize(_posted(nodes), "posted")
     likely = nodes.join(posted.select("set_id").distinct(), "set_id", "left_semi").select("doc_id")
     sets = materialize(docs.select("doc_id", "text").join(likely, "doc_id", "left_semi").select("text")
-                  .mapInArrow(_full_sets, "set_id long, signature binary, shingles binary").dropDuplicates(["set_id"]), "sets")
+                  .mapInArrow(_full_sets, "set_id long, signature binary, sample binary, shingles binary").dropDuplicates(["set_id"]), "sets")
     groups = _components(posted, sets)
 
     linked = nodes.select("set_id", "doc_id").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")

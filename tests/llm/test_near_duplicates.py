@@ -3,7 +3,9 @@
 import random
 import re
 
-from cuadre.llm.near_duplicates import keep_one_of_each, near_duplicate_groups
+import numpy as np
+
+from cuadre.llm.near_duplicates import SAMPLE, _may_be_similar, keep_one_of_each, near_duplicate_groups
 
 
 def brute_force(rows):
@@ -40,6 +42,25 @@ def test_groups_equal_brute_force(spark):
     assert all(x.kept == (x.doc_id == x.component_id) for x in got)
 
 
+def test_many_edits_of_one_text_equal_brute_force(spark):
+    """Edits that lie on both sides of the wanted similarity to each other."""
+    r = random.Random(8)
+    base = [f"w{i}" for i in range(120)]
+    rows = [(i, " ".join(w if r.random() > 0.045 else f"x{r.random()}" for w in base)) for i in range(150)]
+    got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {x.doc_id: (x.n_shingles, x.component_id) for x in got} == brute_force(rows)
+
+
+def test_samples_of_similar_sets_pass():
+    r = np.random.default_rng(2)
+    for size in (70, 700, 1800, 2300, 30000):
+        for similarity, expected in ((0.75, True), (0.6, False)):
+            both = r.choice(2**32, 2 * size, replace=False).astype(np.uint32)
+            common = int(np.ceil(2 * size * similarity / (1 + similarity)))
+            x, y = both[:size], np.concatenate([both[:common], both[size:2 * size - common]])
+            assert _may_be_similar(np.sort(x)[:SAMPLE], np.sort(y)[:SAMPLE]) == expected
+
+
 def test_odd_rows(spark, documents):
     got = sorted(map(tuple, near_duplicate_groups(documents).collect()), key=str)
     assert len(got) == documents.count()
