@@ -15,6 +15,7 @@ text.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -189,15 +190,22 @@ def rising_shares(votes: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np
 
 def learn(spark: SparkSession, docs: DataFrame, root: str) -> Index:
     """The index of at most ``MAX_EXAMPLES`` labelled documents, held-out ones
-    excepted. Only the labelled texts that it uses leave the executors."""
+    excepted. One task builds it, so the driver gets the small index but no texts."""
     labels = (table(spark, root, "labels").where(F.col("toxic").isNotNull()).groupBy("doc_id")
               .agg(F.max("toxic").alias("toxic")).where(~held_out())
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_EXAMPLES))
     rows = (docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id")
             .groupBy("doc_id").agg(F.min("text").alias("text"), F.first("toxic").alias("toxic"))
-            .where("text is not null").orderBy("doc_id"))
-    found = rows.collect()
-    return build_index([row.text for row in found], [int(row.toxic > 0) for row in found])
+            .where("text is not null").repartition(1).sortWithinPartitions("doc_id")
+            .select("text", (F.col("toxic") > 0).cast("int").alias("toxic")))
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        examples = pa.Table.from_batches(batches, pa.schema([("text", pa.string()), ("toxic", pa.int32())]))
+        index = build_index(examples["text"].to_pylist(), examples["toxic"].to_pylist())
+        yield pa.RecordBatch.from_pydict({"index": [pickle.dumps(index)]})
+
+    built = rows.mapInArrow(build, "index binary").first()
+    return pickle.loads(built[0]) if built else build_index([], [])
 
 
 def score_toxicity(docs: DataFrame, index: Index) -> DataFrame:
