@@ -68,3 +68,9 @@ def test_mixture_meets_its_targets(spark, root):
 def test_mixture_keeps_columns(spark, documents):
     assert mixture.sample_mixture(documents).columns == documents.columns
     assert mixture.sample_mixture(documents.limit(0)).count() == 0
+
+
+def test_toxicity_without_labels_or_rows(spark, documents, tmp_path):
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    assert toxicity.drop_toxic(spark, documents, str(tmp_path)).count() == documents.count()
+    assert toxicity.drop_toxic(spark, documents.limit(0), str(tmp_path)).count() == 0
