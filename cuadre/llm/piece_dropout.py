@@ -1,14 +1,14 @@
 """SentencePiece BPE with seeded merge-dropout.
 
 Merges are taken from the agenda best first, and from left to right among equals.
-A keyed hash of the merge's place skips it with odds of ``dropout``, so a word has
-several segmentations, each of which decodes to the same text. The key holds a
-seed and the document's variant (one of ``VARIANTS``), so results repeat exactly
-while documents differ. Without dropout the result is the model's own.
+Each one taken is skipped with odds of ``dropout``, so a word has many
+segmentations, each of which decodes to the same text. The draws follow from a seed,
+the document and the word's place in it: results repeat exactly, while each
+occurrence of a word is cut on its own. Without dropout the result is the model's own.
 
 A text is cut where no piece can span: before a run of spaces, and around
-characters that the model only has as bytes. Equal units of a slice are segmented
-once, many at a time. Characters are never normalised, and a literal "▁" is
+characters that the model only has as bytes. Equal units of a slice with the same
+skips are segmented once, many at a time. Characters are never normalised, and a literal "▁" is
 written as bytes, so decoding gives back every text exactly.
 """
 
@@ -29,7 +29,6 @@ from .tables import table
 from .words import hash_spans, mixed
 
 DROPOUT = 0.1
-VARIANTS = 4
 SLICE_CHARS = (1 << 22) - 1
 LONG_UNIT = 32
 SPACE = "▁"
@@ -45,7 +44,7 @@ class PieceModel:
 
         model = sentencepiece.SentencePieceProcessor(model_proto=proto)
         size = model.get_piece_size()
-        self.limit = np.uint64(int(dropout * (1 << 32)))
+        self.dropout = dropout
         self.seed = np.uint64(seed)
         self.bytes = {int(model.id_to_piece(i)[3:5], 16): i for i in range(size) if model.is_byte(i)}
         plain = [i for i in range(size)
@@ -66,6 +65,8 @@ class PieceModel:
             self.text[i] = bytes([byte])
         merges = {(pieces[p[:k]], pieces[p[k:]]): i for p, i in pieces.items() for k in range(1, len(p))
                   if p[:k] in pieces and p[k:] in pieces}
+        self.pairs = {a << 32 | b: i for (a, b), i in merges.items()}
+        self.ranks = self.rank.tolist()
         self._index(np.array([a << 32 | b for a, b in merges], np.int64), np.array(list(merges.values()), np.int32))
 
     def _index(self, keys: np.ndarray, values: np.ndarray):
@@ -90,59 +91,77 @@ class PieceModel:
             found = np.where(own[slot] == keys, value[slot], found)
         return found
 
-    def skipped(self, unit: np.ndarray, start, middle, end) -> np.ndarray:
-        """Whether dropout skips the merge of two spans of a unit."""
-        place = (np.asarray(start, np.uint64) << np.uint64(42)) | (np.asarray(middle, np.uint64) << np.uint64(21))
-        return mixed((place | np.asarray(end, np.uint64)) ^ unit) >> np.uint64(32) < self.limit
-
-    def segment_many(self, symbols: np.ndarray, unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Segment units of one length (rows of ``symbols``) side by side. Gives
-        rows of pieces, filled up with -1, and the number of pieces of each."""
+    def skips(self, key: np.ndarray, number: int | np.ndarray) -> np.ndarray:
+        """How many merges are taken between skip ``number`` and the one before it."""
+        if self.dropout >= 1:
+            return np.zeros(len(key), np.int64)
+        draw = (mixed(key + np.asarray(number, np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(11)) + np.uint64(1)
+        return (np.log(draw / 2.0 ** 53) / np.log1p(-self.dropout)).astype(np.int64)
+
+    def segment_many(self, symbols: np.ndarray, skips: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Segment units of one length (rows of ``symbols``) side by side. Row by
+        row, ``skips`` has the numbers of the merges to skip, in the order in which merges
+        come up. Gives rows of pieces, filled up with -1, the number of pieces of
+        each, and how many merges came up."""
         rows, n = symbols.shape
-        pieces, count = symbols.copy(), np.full(rows, n)
-        start = np.broadcast_to(np.arange(n + 1), (rows, n + 1)).copy()
-        left = np.arange(rows)
-        for width in range(n, 1, -1):
-            own, at = pieces[left, :width], start[left, :width + 1]
-            made = self.merged(own[:, :-1], own[:, 1:])
-            made[own[:, 1:] < 0] = -1
+        pieces, count, turns = symbols.copy(), np.full(rows, n), np.zeros(rows, np.int64)
+        left, own = np.arange(rows), symbols
+        made = self.merged(own[:, :-1], own[:, 1:])
+        turn = 0
+        while len(left) and n > 1:
             rank = np.where(made >= 0, self.rank[made], _NEVER)
-            if self.limit:
-                some = np.nonzero(made >= 0)
-                drop = self.skipped(unit[left[some[0]]], at[some], at[some[0], some[1] + 1], at[some[0], some[1] + 2])
-                rank[some[0][drop], some[1][drop]] = _NEVER
             best = rank.argmin(1)
-            going = np.take_along_axis(rank, best[:, None], 1)[:, 0] < _NEVER
-            left, own, at, best, made = left[going], own[going], at[going], best[going], made[going]
-            if not len(left):
-                break
-            column = np.arange(width - 1)
-            later = column > best[:, None]
-            kept = np.where(later, own[:, 1:], own[:, :-1])
-            kept[np.arange(len(left)), best] = made[np.arange(len(left)), best]
-            pieces[left, :width - 1], pieces[left, width - 1] = kept, -1
-            start[left, :width] = np.where(np.arange(width) > best[:, None], at[:, 1:], at[:, :-1])
-            count[left] -= 1
-        return pieces, count
-
-    def segment_long(self, symbols: np.ndarray, unit: np.ndarray) -> list[int]:
+            going = rank[np.arange(len(left)), best] < _NEVER
+            if not going.all():
+                done = left[~going]
+                pieces[done], turns[done] = own[~going], turn
+                left, own, made, best = left[going], own[going], made[going], best[going]
+            skip = (skips[left] == turn).any(1)
+            made[skip, best[skip]] = -1
+            at = np.flatnonzero(~skip)
+            place = best[at]
+            new = made[at, place]
+            later = np.arange(n - 1) > place[:, None]
+            kept = np.full((len(at), n), -1, np.int32)
+            kept[:, :-1] = np.where(later, own[at, 1:], own[at, :-1])
+            kept[np.arange(len(at)), place] = new
+            pairs = np.full((len(at), n - 1), -1, np.int32)
+            pairs[:, :-1] = np.where(later[:, :-1], made[at, 1:], made[at, :-1])
+            for side in (-1, 0):
+                some = np.flatnonzero((place + side >= 0) & (place + side < n - 1))
+                a = place[some] + side
+                x, y = kept[some, a], kept[some, a + 1]
+                pairs[some, a] = np.where(y < 0, -1, self.merged(x, y))
+            own[at], made[at] = kept, pairs
+            count[left[at]] -= 1
+            turn += 1
+        return pieces, count, turns
+
+    def segment_long(self, symbols: np.ndarray, key: np.ndarray) -> list[int]:
         """The same for one long unit, with a heap as agenda."""
         n = len(symbols)
         piece, after, before = symbols.tolist(), list(range(1, n + 1)), list(range(-1, n - 1))
         agenda: list[tuple[int, int, int, int, int]] = []
+        # Each merge adds two pairs at most, so no more than 3 n merges come up.
+        skip = set(np.cumsum(self.skips(np.repeat(key, 3 * n), np.arange(3 * n)) + 1).tolist()) if self.dropout else ()
 
         def offer(a: int) -> None:
             if a >= 0 and after[a] < n:
-                b = after[a]
-                made = int(self.merged(np.array([piece[a]]), np.array([piece[b]]))[0])
-                if made >= 0 and not (self.limit and self.skipped(unit, a, b, after[b])):
-                    heapq.heappush(agenda, (int(self.rank[made]), a, b, after[b], made))
+                made = self.pairs.get(piece[a] << 32 | piece[after[a]])
+                if made is not None:
+                    heapq.heappush(agenda, (self.ranks[made], a, after[a], after[after[a]], made))
 
         for a in range(n - 1):
-            offer(a)
+            if (made := self.pairs.get(piece[a] << 32 | piece[a + 1])) is not None:
+                agenda.append((self.ranks[made], a, a + 1, a + 2, made))
+        heapq.heapify(agenda)
+        turn = 0
         while agenda:
             _, a, b, end, made = heapq.heappop(agenda)
-            if piece[a] is None or after[a] != b or after[b] != end:
+            if piece[a] is None or after[a] != b or (after[b] if b < n else n) != end:
+                continue
+            turn += 1
+            if turn in skip:
                 continue
             piece[a], piece[b], after[a] = made, None, end
             if end < n:
@@ -152,7 +171,8 @@ class PieceModel:
         return [p for p in piece if p is not None]
 
     def encode(self, texts: list[str], variants: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All ids in order, and the number of ids of each text."""
+        """All ids in order, and the number of ids of each text. The draws of a
+        text follow from its number in ``variants``."""
         chars = np.frombuffer("".join([" " + t if t else "" for t in texts]).encode("utf-32-le"), np.uint32)
         first = np.cumsum([0, *(len(t) + 1 if t else 0 for t in texts)])
         symbols = self.char[chars]
@@ -160,36 +180,62 @@ class PieceModel:
         cut[1:] |= cut[:-1] | ((chars[1:] == 32) & (chars[:-1] != 32))
         cut[first[:-1][first[:-1] < len(chars)]] = True
         start = np.flatnonzero(cut)
-        end = np.append(start[1:], len(chars))
+        size = np.append(start[1:], len(chars)) - start
         owner = np.searchsorted(start, first)
-        variant = np.repeat(variants.astype(np.uint64), np.diff(owner)) if self.limit else np.uint64(0)
-        unit = hash_spans(mixed(chars.astype(np.uint64) + np.uint64(1)), start, end)
-        unit = mixed(unit + variant * np.uint64(0x9E3779B97F4A7C15) + self.seed)
-        unit, at, number = np.unique(unit, return_index=True, return_inverse=True)
-        start, size = start[at], (end - start)[at]
+        key = np.repeat(mixed(variants.astype(np.int64).view(np.uint64) + self.seed), np.diff(owner))
+        key = mixed(key + (np.arange(len(start)) - np.repeat(owner[:-1], np.diff(owner))).astype(np.uint64))
+        begin, count = np.zeros(len(start), np.int64), np.zeros(len(start), np.int64)
         found: list[np.ndarray] = []
-        place, count = np.zeros(len(unit), np.int64), np.zeros(len(unit), np.int64)
         total = 0
-        for n in np.unique(size):
-            same = np.flatnonzero(size == n)
-            own = symbols[start[same][:, None] + np.arange(n)] if n <= LONG_UNIT else None
-            if n == 1 and (own < 0).any():
-                rows = [[int(s)] if s >= 0 else [self.bytes[b] for b in chr(chars[start[i]]).encode()]
-                        for s, i in zip(own[:, 0], same)]
-                sizes, flat = np.array([len(r) for r in rows]), np.array([x for r in rows for x in r], np.int32)
-            elif n <= LONG_UNIT:
-                pieces, sizes = self.segment_many(own, unit[same])
-                flat = pieces[np.arange(n) < sizes[:, None]]
-            else:
-                rows = [self.segment_long(symbols[start[i]:start[i] + n], unit[i:i + 1]) for i in same]
-                sizes, flat = np.array([len(r) for r in rows]), np.array([x for r in rows for x in r], np.int32)
-            place[same], count[same] = total + np.cumsum(sizes) - sizes, sizes
+
+        def add(units: np.ndarray, flat: np.ndarray, sizes: np.ndarray, number: np.ndarray) -> None:
+            nonlocal total
+            begin[units], count[units] = (total + np.cumsum(sizes) - sizes)[number], sizes[number]
             total += len(flat)
             found.append(flat)
+
+        long = np.flatnonzero(size > LONG_UNIT)
+        short = np.flatnonzero(size <= LONG_UNIT)
+        names = hash_spans(mixed(chars.astype(np.uint64) + np.uint64(1)), start, start + size)
+        if len(long):
+            _, at, number = np.unique(names[long] if not self.dropout else key[long], return_index=True, return_inverse=True)
+            rows = [self.segment_long(symbols[start[i]:start[i] + size[i]], key[i:i + 1]) for i in long[at]]
+            add(long, np.array([x for r in rows for x in r], np.int32), np.array([len(r) for r in rows]), number)
+        _, at, number = np.unique(names[short], return_index=True, return_inverse=True)
+        sample, skips = short[at], np.zeros((len(at), 0), np.int64)
+        last, level = np.full(len(short), -1), 0
+        while len(short):
+            # One entry of ``sample`` for each unit and set of skips that occurs.
+            turns, sizes = np.zeros(len(sample), np.int64), np.zeros(len(sample), np.int64)
+            parts, order = [], []
+            for n in np.unique(size[sample]):
+                same = np.flatnonzero(size[sample] == n)
+                own = symbols[start[sample[same]][:, None] + np.arange(n)]
+                if n == 1 and (own < 0).any():
+                    rows = [[int(s)] if s >= 0 else [self.bytes[b] for b in chr(chars[start[i]]).encode()]
+                            for s, i in zip(own[:, 0], sample[same])]
+                    sizes[same] = [len(r) for r in rows]
+                    parts.append(np.array([x for r in rows for x in r], np.int32))
+                else:
+                    pieces, sizes[same], turns[same] = self.segment_many(own, skips[same])
+                    parts.append(pieces[np.arange(n) < sizes[same][:, None]])
+                order.append(same)
+            order = np.concatenate(order)
+            place = np.empty(len(order), np.int64)
+            place[order] = np.arange(len(order))
+            add(short, np.concatenate(parts), sizes[order], place[number])
+            if not self.dropout:
+                break
+            # Where a further merge is skipped, the unit is segmented again.
+            last = last + 1 + self.skips(key[short], level)
+            again = last < turns[number]
+            short, last, number = short[again], last[again], number[again]
+            _, at, new = np.unique(number << 8 | last, return_index=True, return_inverse=True)
+            sample, skips = short[at], np.concatenate([skips[number[at]], last[at][:, None]], axis=1)
+            number, level = new, level + 1
         pool = np.concatenate(found) if found else np.zeros(0, np.int32)
-        begin, size = place[number], count[number]
-        ends = np.cumsum(size)
-        ids = pool[np.arange(ends[-1] if len(ends) else 0) - np.repeat(ends - size - begin, size)]
+        ends = np.cumsum(count)
+        ids = pool[np.arange(ends[-1] if len(ends) else 0) - np.repeat(ends - count - begin, count)]
         return ids, np.diff(np.append(0, ends)[owner])
 
     def decode(self, ids: np.ndarray) -> str:
@@ -217,8 +263,8 @@ def encode_pieces(docs: DataFrame, model_path: str, dropout: float = DROPOUT, se
                   check: bool = False) -> DataFrame:
     """``doc_id``, ``variant`` and ``ids`` (piece ids) of each row of ``docs``.
 
-    NULL counts as an empty text, which has no pieces. Rows
-    without a ``doc_id`` share one variant. With ``check``, the ids are decoded
+    NULL counts as an empty text, which has no pieces. ``variant`` is a hash of the
+    row from which its draws follow. With ``check``, the ids are decoded
     again, and ``n_tokens``, ``ids_crc32`` and ``lossless`` replace them.
     """
     with open(model_path, "rb") as f:
@@ -245,9 +291,9 @@ def encode_pieces(docs: DataFrame, model_path: str, dropout: float = DROPOUT, se
                         ["doc_id", "variant", "ids"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    variant = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(VARIANTS)).cast("int").alias("variant")
+    variant = F.xxhash64("doc_id", "text").alias("variant")
     result = "n_tokens long, ids_crc32 long, lossless boolean" if check else "ids array<int>"
-    return docs.select("doc_id", variant, "text").mapInArrow(encode, f"doc_id {kind}, variant int, {result}")
+    return docs.select("doc_id", variant, "text").mapInArrow(encode, f"doc_id {kind}, variant long, {result}")
 
 
 def _path() -> str:

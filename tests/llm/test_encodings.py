@@ -52,6 +52,35 @@ def test_pieces_without_dropout_equal_the_model():
     assert more[:-1].sum() > sizes.sum()
 
 
+def test_each_occurrence_of_a_word_is_cut_on_its_own():
+    import sentencepiece
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        proto = f.read()
+    model = piece_dropout.PieceModel(proto, 0.1, 0)
+    words, long = 3000, "somethingcompletely" * 3
+    texts = [" ".join(["something"] * words), " ".join([long] * 20), "something else"]
+    ids, sizes = model.encode(texts, np.array([5, 6, 7]))
+    one, other, _ = np.split(ids, np.cumsum(sizes)[:-1])
+
+    def cuts(ids):
+        starts = [i for i, x in enumerate(ids) if model.text[x].startswith(b" ")]
+        return [tuple(ids[a:b].tolist()) for a, b in zip(starts, [*starts[1:], len(ids)])]
+
+    plain = piece_dropout.PieceModel(proto, 0.0, 0).encode(["something"], np.array([0]))[0]
+    assert len(cuts(one)) == words and len(set(cuts(one))) > 10 and len(set(cuts(other))) > 10
+    library = sentencepiece.SentencePieceProcessor(model_proto=proto)
+    drawn = [tuple(library.encode("something", enable_sampling=True, alpha=0.1, nbest_size=-1)) for _ in range(words)]
+    for cut in (tuple(plain.tolist()), *set(drawn)):
+        assert abs(cuts(one).count(cut) - drawn.count(cut)) / words < 0.06
+    assert (model.encode(texts[:1], np.array([5]))[0] == one).all()
+    # A short unit is cut like a long one with the same draws.
+    key, symbols = np.arange(200, dtype=np.uint64), model.char[np.frombuffer(" something".encode("utf-32-le"), np.uint32)]
+    skips = np.cumsum([model.skips(key, i) + 1 for i in range(30)], axis=0).T - 1
+    pieces, count, _ = model.segment_many(np.tile(symbols, (200, 1)), skips)
+    assert [p[:n].tolist() for p, n in zip(pieces, count)] == [model.segment_long(symbols, key[i:i + 1]) for i in range(200)]
+
+
 def test_archives_with_magic_inside_payloads(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(warc, "SLICE_BYTES", 700)
     fake = "WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
