@@ -12,13 +12,16 @@ _WORDS = re.compile(r"[a-z]+")
 #: Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is not page text.
-SILENT = frozenset("script style noscript template textarea select option button head title svg math iframe object "
-                   "canvas audio video".split())
+SILENT = frozenset("script style noscript template textarea select option button title svg math iframe object canvas "
+                   "audio video".split())
+#: Those of them that may hold blocks.
+HOLDS_BLOCKS = frozenset("noscript template object canvas audio video".split())
 #: Elements whose content is no markup either.
 RAW = frozenset("script style textarea title iframe".split())
 #: Elements that stand within a line of text.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s "
                    "samp small span strike strong sub sup time tt u var wbr".split())
+_NO_BLOCK = INLINE | SILENT | VOID
 #: An opening tag that ends an open element of these kinds, up to the named ancestor.
 ENDS = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
         "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
@@ -57,6 +60,8 @@ def parse(page: str) -> list[Node]:
                     nodes[stack[-1][1]].linked += len(text)
             continue
         tag = tag.lower()
+        if tag == "head":  # holds silent elements only, and anything else ends it
+            continue
         if tag not in INLINE:
             run = []
         elif tag == "br" and run:
@@ -70,9 +75,9 @@ def parse(page: str) -> list[Node]:
         if tag in SILENT:
             if tag in RAW:
                 end = re.compile(f"</{re.escape(tag)}[^>]*>", re.I).search(page, at)
-                at = end.end() if end else len(page)
+                at = end.end() if end else _end_of(page, tag, at, stack)
             elif not match[3].endswith("/"):
-                at = _end_of(page, tag, at)
+                at = _end_of(page, tag, at, stack)
             continue
         if tag in VOID:
             continue
@@ -103,14 +108,36 @@ def parse(page: str) -> list[Node]:
     return nodes
 
 
-def _end_of(page: str, tag: str, at: int) -> int:
-    """The end of an element that may hold others of its kind."""
-    depth = 1
-    for match in re.compile(f"<(/?){re.escape(tag)}(?=[\\s/>])[^>]*>", re.I).finditer(page, at):
-        depth += -1 if match[1] else 1
-        if not depth:
-            return match.end()
-    return len(page)
+def _end_of(page: str, tag: str, at: int, stack: list[tuple[str, int]]) -> int:
+    """The end of a silent element, which may hold others. Without a closing tag it
+    ends with its parent. It ends at the first block before that if it cannot hold
+    blocks, or if its parent is the page itself, whose text would be lost."""
+    above = {name for name, _ in stack} | {"head", "body", "html"}
+    inner: list[str] = []
+    block = None
+    while match := _TOKEN.match(page, at):
+        start, at = match.start(), match.end()
+        if match[2] is None:
+            continue
+        name = match[2].lower()
+        if not match[1]:
+            if block is None and name not in _NO_BLOCK:
+                block = start
+            if name == "body" or name == tag and tag in ("button", "option", "select"):
+                return start if block is None else block
+            if name in RAW:
+                end = re.compile(f"</{re.escape(name)}[^>]*>", re.I).search(page, at)
+                at = end.end() if end else at
+            elif name not in VOID and not match[3].endswith("/"):
+                inner.append(name)
+        elif name == tag and tag not in inner:
+            return at
+        elif name in inner:
+            del inner[len(inner) - 1 - inner[::-1].index(name):]
+        elif name in above:
+            whole = tag in HOLDS_BLOCKS and stack[-1][0] not in ("root", "html", "body")
+            return start if whole or block is None else block
+    return len(page) if block is None else block
 
 
 def block_text(run: list[str]) -> str:

@@ -6,7 +6,9 @@ import os
 import zlib
 
 import numpy as np
+import pytest
 from cuadre.llm import main_text, piece_dropout, token_files, warc
+from cuadre.llm.dom import block_text, parse
 
 
 def test_any_token_can_be_read_alone():
@@ -107,3 +109,21 @@ def test_main_text_of_an_unseen_page():
     assert got[0] == ("A title\n\nFirst & longest paragraph of the article, with several words, and a full stop.\n\n"
                       "Second paragraph, also with enough words to count.")
     assert got[1] == got[2] == ""
+
+
+@pytest.mark.parametrize("page, want", [
+    ("<html><head><title>T</title><meta charset=utf-8><body><p>One</p><p>Two</p>", ["One", "Two"]),
+    ("<head><style>p{}</style><script>1</script><p>One<p>Two", ["One", "Two"]),
+    ("<head><title>T</title></head><body><p>One</p></body>", ["One"]),
+    ("<head><title>T<body><p>One</p></body>", ["One"]),
+    ("<body><div><button>Menu</div><p>One</p>", ["One"]),
+    ("<body><button>Menu<p>One</p><p>Two</p></body>", ["One", "Two"]),
+    ("<body><button>A<button>B</button><p>One</p></body>", ["One"]),
+    ("<body><button><div>Menu</div></button><p>One</p></body>", ["One"]),
+    ("<body><div><object data=x><p>Instead</p></div><p>One</p>", ["One"]),
+    ("<body><noscript><img src=x><p>One</p></body>", ["One"]),
+    ("<body><object><object>A</object>B</object><p>One</p>", ["One"]),
+])
+def test_text_after_unclosed_elements(page, want):
+    texts = [block_text(run) for node in parse(page) for run in node.runs if isinstance(run, list)]
+    assert [t for t in texts if t] == want
