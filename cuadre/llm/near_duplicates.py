@@ -99,9 +99,9 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             posted = _signatures(full, POSTED).reshape(-1) if full else np.zeros(0, np.uint64)
             ends = np.concatenate([[0], np.cumsum(size > 0) * POSTED]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(row, len(sets)), pa.array(size), _longs(_set_ids(sets)),
-                 pa.ListArray.from_arrays(pa.array(ends), _longs(posted))],
-                ["doc_id", "n_shingles", "set_id", "posted"])
+                [batch.column(0).slice(row, len(sets)), batch.column(2).slice(row, len(sets)), pa.array(size),
+                 _longs(_set_ids(sets)), pa.ListArray.from_arrays(pa.array(ends), _longs(posted))],
+                ["doc_id", "text_id", "n_shingles", "set_id", "posted"])
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -255,30 +255,35 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     reach, itself included) and ``kept`` (whether that is the document itself).
 
     A NULL or blank text has no shingles and no links. Rows that repeat a
-    ``doc_id`` are judged one by one. A row without a ``doc_id`` is kept and
-    stands outside all groups.
+    ``doc_id`` are judged one by one, and only one text of a group is kept. A row
+    without a ``doc_id`` is kept and stands outside all groups.
     """
-    sketches = materialize(docs.select("doc_id", "text").mapInArrow(
-        _sketch, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, set_id long, "
-                 "posted array<long>"), "sketches")
+    return _judged(docs).drop("text_id")
+
+
+def _judged(docs: DataFrame) -> DataFrame:
+    """The groups with a hash of each row's text (``text_id``), which tells rows
+    of one ``doc_id`` apart."""
+    sketches = materialize(docs.select("doc_id", "text", F.xxhash64("text").alias("text_id")).mapInArrow(
+        _sketch, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_id long, n_shingles long, "
+                 "set_id long, posted array<long>"), "sketches")
     nodes = materialize(sketches.where("n_shingles > 0 and doc_id is not null").groupBy("set_id")
-                   .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"),
+                   .agg(F.min(F.struct("doc_id", "text_id")).alias("first"), F.first("n_shingles").alias("n"),
                         F.first("posted").alias("posted")), "nodes")
     posted = materialize(_posted(nodes), "posted")
-    likely = nodes.join(posted.select("set_id").distinct(), "set_id", "left_semi").select("doc_id")
+    likely = nodes.join(posted.select("set_id").distinct(), "set_id", "left_semi").select("first.doc_id")
     sets = materialize(docs.select("doc_id", "text").join(likely, "doc_id", "left_semi").select("text")
                   .mapInArrow(_full_sets, "set_id long, signature binary, sample binary, shingles binary").dropDuplicates(["set_id"]), "sets")
     groups = _components(posted, sets)
 
-    linked = nodes.select("set_id", "doc_id").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
-    least = linked.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("least"))
-    label = linked.join(least, "component", "left").select("set_id", F.coalesce("least", "doc_id").alias("group_id"))
-    own = F.col("n_shingles") == 0
-    return (sketches.select("doc_id", "n_shingles", "set_id").join(label, "set_id", "left")
+    linked = nodes.select("set_id", "first").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
+    least = linked.where("component is not null").groupBy("component").agg(F.min("first").alias("least"))
+    label = linked.join(least, "component", "left").select("set_id", F.coalesce("least", "first").alias("kept_row"))
+    alone = (F.col("n_shingles") == 0) | F.col("doc_id").isNull()
+    return (sketches.select("doc_id", "text_id", "n_shingles", "set_id").join(label, "set_id", "left")
             .select("doc_id", "n_shingles",
-                    F.when(own | F.col("doc_id").isNull(), F.col("doc_id")).otherwise(F.col("group_id"))
-                    .alias("component_id"))
-            .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
+                    F.when(alone, F.col("doc_id")).otherwise(F.col("kept_row.doc_id")).alias("component_id"),
+                    (alone | (F.struct("doc_id", "text_id") == F.col("kept_row"))).alias("kept"), "text_id"))
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
@@ -289,5 +294,7 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, and one of each
     set of rows alike in ``doc_id`` and ``text``."""
-    dropped = near_duplicate_groups(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+    dropped = (_judged(docs).where("not kept")
+               .select(F.col("doc_id").alias("dropped_doc"), F.col("text_id").alias("dropped_text")).distinct())
+    same = (docs["doc_id"] == dropped["dropped_doc"]) & (F.xxhash64(docs["text"]) == dropped["dropped_text"])
+    return docs.join(dropped, same, "left_anti").dropDuplicates(["doc_id", "text"])

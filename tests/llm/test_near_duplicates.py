@@ -76,5 +76,13 @@ def test_one_of_each_stays(spark, documents):
     assert {1, 4, 5, 6, 7, 9, 10, None} <= {r.doc_id for r in kept.collect()}
 
 
+def test_texts_under_one_id_are_kept_or_dropped_one_by_one(spark):
+    text = {c: " ".join(f"{c}{i}" for i in range(60)) for c in "abc"}
+    rows = [(1, text["a"]), (2, text["a"] + " end"), (2, text["b"]), (3, text["c"]), (3, text["c"] + " end"), (3, text["b"])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in keep_one_of_each(spark, docs, "").collect()]
+    assert len(kept) == 3 and {rows[0], rows[2]} < set(kept) and len({rows[3], rows[4]} & set(kept)) == 1
+
+
 def test_empty_table(spark, documents):
     assert near_duplicate_groups(documents.limit(0)).count() == 0
