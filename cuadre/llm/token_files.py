@@ -87,13 +87,14 @@ class _Numbers(dict):
 
 class UnitEncoder:
     """Byte-level BPE of texts, where a unit between spaces that was met before
-    is not encoded again."""
+    is not encoded again. Texts that hold an added token, such as an end mark, are
+    encoded whole, for it can span or end units."""
 
     def __init__(self, model: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(model)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         # In a byte-level vocabulary each character of a token stands for a byte.
         self.width = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(self.tokenizer.get_vocab_size())])
         self._forget()
@@ -123,6 +124,20 @@ class UnitEncoder:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and the number of ids of each text."""
+        whole = [i for i, text in enumerate(texts) if any(token in text for token in self.added)]
+        if not whole:
+            return self._encode_units(texts)
+        found = self.tokenizer.encode_batch_fast([texts[i] for i in whole], add_special_tokens=False)
+        texts = texts.copy()
+        for i in whole:
+            texts[i] = ""
+        ids, sizes = self._encode_units(texts)
+        rows = np.split(ids, np.cumsum(sizes)[:-1])
+        for i, own in zip(whole, found):
+            rows[i] = np.array(own.ids, np.uint32)
+        return np.concatenate(rows), np.array([len(r) for r in rows])
+
+    def _encode_units(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         if len(self.numbers) > MOST_UNITS:
             self._forget()
         known, units, sizes = len(self.numbers), [], []

@@ -24,6 +24,11 @@ def test_token_files_equal_the_tokenizer(spark, documents):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
+    # Made-up texts with the tokenizer's end mark.
+    marked = ["one <|endoftext|> two<|endoftext|>", "<|endoftext|>", "almost <|endoftext| >"]
+    documents = documents.select("doc_id", "text").union(
+        spark.createDataFrame(list(enumerate(marked, 20)), "doc_id long, text string"))
+    assert 50256 in tokenizer.encode(marked[0], add_special_tokens=False).ids
     rows = sorted(documents.collect(), key=lambda r: (r.doc_id is not None, r.doc_id or 0))
     want, start = [], 0
     for r in rows:
