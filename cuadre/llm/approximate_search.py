@@ -5,8 +5,11 @@ transform, three times) and assigns them to the nearest signed axis. A query loo
 into the buckets of its ``PROBES`` nearest axes in each table, and all vectors there
 are compared exactly.
 
-To search by inner product, vectors get one more component that brings them all to
-the largest norm; the angle to a query then orders them by inner product. Of equal
+To search by inner product, vectors get one more component that brings them to a
+common norm; the angle to a query then orders them by inner product. So that a few
+long vectors do not make all others alike, norms are split into ranges, each at most
+half of the one before, with buckets of their own. A query looks into all ranges. If
+it finds fewer than wanted, it is compared with all vectors. Of equal
 vectors only those with the smallest ids can be among the nearest, so the others
 are not posted. Large buckets are cut into chunks, and each is searched on its own.
 """
@@ -28,6 +31,8 @@ TABLES = 20
 PROBES = 12
 CHUNK_ROWS = 4096
 TURNS = 3
+#: More than there are powers of two among floating-point numbers.
+RANGES = 4096
 
 
 def hadamard(x: np.ndarray) -> np.ndarray:
@@ -53,28 +58,29 @@ def nearest_axes(x: np.ndarray, number: int, axes: int) -> np.ndarray:
     return np.argpartition(-both, axes - 1, axis=1)[:, :axes] if axes > 1 else both.argmax(1)[:, None]
 
 
-def _posted(vectors: DataFrame, probes: int, top_norm: float) -> DataFrame:
-    """``(bucket, id, vector)``: each vector under its nearest axes in each table.
-    Queries (``probes`` over 1) have no additional component."""
+def _posted(vectors: DataFrame, probes: int) -> DataFrame:
+    """``(bucket, id, vector)``: each of ``vectors(id, vector, scale, range)`` under
+    its nearest axes in each table. Queries (``probes`` over 1) have no additional
+    component."""
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lengths = batch.column("vector").value_lengths().to_numpy()
             for n in np.unique(lengths):
                 own = batch.filter(pa.array(lengths == n))
                 x = matrix(own.column("vector"), np.float64)
-                norm = np.linalg.norm(x / top_norm, axis=1)
-                rest = np.sqrt(np.maximum(0, 1 - norm ** 2)) if probes == 1 else np.zeros(len(x))
-                scale = top_norm if probes == 1 else (norm * top_norm)[:, None]
-                x = np.concatenate([x / scale, rest[:, None]], axis=1) if top_norm > 0 else x
+                x /= own.column("scale").to_numpy()[:, None]
+                rest = np.sqrt(np.maximum(0, 1 - (x ** 2).sum(1))) if probes == 1 else np.zeros(len(x))
+                x = np.concatenate([x, rest[:, None]], axis=1)
                 for t in range(TABLES):
                     axes = nearest_axes(x, t, probes)
                     at = pa.array(np.repeat(np.arange(len(x)), axes.shape[1]))
-                    bucket = (int(n) * TABLES + t) * (1 << 20) + axes.reshape(-1).astype(np.int64)
+                    bucket = ((int(n) * TABLES + t) * (1 << 20) + axes.reshape(-1).astype(np.int64)) * RANGES
+                    bucket += np.repeat(own.column("range").to_numpy(), axes.shape[1])
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(bucket), own.column("id").take(at), own.column("vector").take(at)],
                         ["bucket", "id", "vector"])
 
-    return vectors.select("id", "vector").mapInArrow(post, f"bucket long, id long, vector {vectors.schema['vector'].dataType.simpleString()}")
+    return vectors.select("id", "vector", "scale", "range").mapInArrow(post, f"bucket long, id long, vector {vectors.schema['vector'].dataType.simpleString()}")
 
 
 def approximate_nearest(vectors: DataFrame, is_query: str, k: int) -> DataFrame:
@@ -84,11 +90,32 @@ def approximate_nearest(vectors: DataFrame, is_query: str, k: int) -> DataFrame:
     vectors take no part."""
     squares = F.aggregate("vector", F.lit(0.0), lambda n, x: n + x.cast("double") * x)
     vectors = materialize(vectors.withColumn("norm", F.sqrt(squares)).where("norm > 0"), "vectors")
-    top_norm = vectors.agg(F.max("norm")).first()[0] or 1.0
+    width = F.size("vector").alias("width")
+    top = vectors.groupBy(width).agg(F.max("norm").alias("top"))
     copies = Window.partitionBy("vector").orderBy("id")
-    rows = _posted(vectors.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1), 1, top_norm)
-    rows = materialize(rows, "posted")
-    queries = materialize(_posted(vectors.where(is_query), PROBES, top_norm), "probes")
+    rows = materialize(
+        vectors.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).withColumn("width", width)
+        .join(F.broadcast(top), "width").withColumn("range", F.floor(F.log2(F.col("top") / F.col("norm"))))
+        .withColumn("scale", F.col("top") / F.pow(F.lit(2.0), "range")), "distinct")
+    ranges = rows.groupBy("width").agg(F.collect_set("range").alias("ranges"))
+    asking = vectors.where(is_query)
+    probes = (_posted(asking.select("id", "vector", F.col("norm").alias("scale"), F.lit(0).cast("long").alias("range")), PROBES)
+              .withColumn("width", width).join(F.broadcast(ranges), "width")
+              .select("id", "vector", "bucket", F.explode("ranges").alias("range"))
+              .select((F.col("bucket") + F.col("range")).alias("bucket"), "id", "vector"))
+    found = materialize(_best_in_buckets(materialize(_posted(rows, 1), "posted"), materialize(probes, "probes"), k), "found")
+    full = found.where(F.col("rank") == k).select(F.col("query_id").alias("id"))
+    short = materialize(asking.join(full, "id", "left_anti").select(width.cast("long").alias("bucket"), "id", "vector"), "short")
+    if short.isEmpty():
+        return found
+    everything = rows.select(F.col("width").cast("long").alias("bucket"), "id", "vector")
+    return found.join(full.withColumnRenamed("id", "query_id"), "query_id", "left_semi").unionByName(
+        _best_in_buckets(everything, short, k))
+
+
+def _best_in_buckets(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best rows for each query among those that share a bucket with it.
+    Both are tables ``(bucket, id, vector)``."""
     chunks = rows.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / CHUNK_ROWS).alias("chunks"))
     asked = queries.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / CHUNK_ROWS).alias("parts"))
     cut = chunks.join(asked, "bucket")

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from cuadre.llm.approximate_search import nearest_embeddings
+from cuadre.llm.approximate_search import approximate_nearest, nearest_embeddings
 from cuadre.llm.exact_search import nearest_quantised
 
 
@@ -42,3 +42,28 @@ def test_approximate_search(spark, vectors):
         score[i] = -np.inf
         found.append(len({v for _, v, _ in own} & set(ids[np.lexsort((ids, -score))[:20]])) / 20)
     assert np.mean(found) >= 0.9
+
+
+def _found_share(spark, x, k):
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "id long, vector array<double>")
+    got = {}
+    for r in approximate_nearest(rows, "id % 10 = 1", k).collect():
+        got.setdefault(r.query_id, set()).add(r.vec_id)
+    shares = []
+    for i in range(1, len(x), 10):
+        score = x @ x[i]
+        score[i] = -np.inf
+        want = set(np.argsort(-score)[:min(k, len(x) - 1)].tolist())
+        shares.append(len(want & got.get(i, set())) / len(want))
+    return np.mean(shares)
+
+
+def test_one_long_vector_does_not_hide_the_others(spark):
+    x = np.random.default_rng(4).normal(size=(1500, 100))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    x[0] *= 100
+    assert _found_share(spark, x, 20) >= 0.8
+
+
+def test_a_small_table_is_found_whole(spark):
+    assert _found_share(spark, np.random.default_rng(5).normal(size=(10, 100)), 20) == 1
