@@ -65,6 +65,24 @@ def test_mixture_meets_its_targets(spark, root):
             assert got[k] / sum(got.values()) == pytest.approx(goal[k] / sum(goal.values()), abs=2e-3)
 
 
+def test_sampled_shares_meet_their_targets_with_many_small_sources(spark):
+    """400 sources with 2 % of all words beside four large ones."""
+    docs = spark.range(2400).selectExpr(
+        "id as doc_id", "if(id < 400, concat('small', id), concat('large', id % 4)) as source",
+        "if(id % 3 = 0, 'de', 'en') as lang",
+        "array_join(transform(sequence(1, if(id < 400, 5, 50)), i -> "
+        "concat('w', pmod(hash(id, i), 90))), ' ') as text")
+    whole = mixture.with_topics(docs, "topic", "tokens")
+    sample = mixture.sample_mixture(docs, details=True)
+    for name in ("source", "lang", "topic"):
+        natural, got = ({r[0]: r[1] for r in rows.groupBy(name).agg(F.sum("tokens")).collect()} for rows in (whole, sample))
+        goal = {k: v ** mixture.TEMPER for k, v in natural.items()}
+        kinds = {k: k[:5] if name == "source" else k for k in goal}
+        for kind in set(kinds.values()):
+            want, have = (sum(v for k, v in x.items() if kinds[k] == kind) / sum(x.values()) for x in (goal, got))
+            assert have == pytest.approx(want, abs=0.015), (name, kind)
+
+
 def test_mixture_keeps_columns(spark, documents):
     assert mixture.sample_mixture(documents).columns == documents.columns
     assert mixture.sample_mixture(documents.limit(0)).count() == 0
