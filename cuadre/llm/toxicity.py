@@ -6,7 +6,8 @@ which also meet inflected forms. The cosine to the examples is exact. Examples
 lie in blocks, and for each term a block keeps its largest weight; a block whose
 bound is below a document's k-th best cosine so far is never opened. Votes are
 weighted by cosine, and the share of toxic votes is calibrated on the examples
-themselves, each scored without its own vote.
+themselves, each scored without its own vote. The nearest examples come with each
+score as its evidence.
 
 The index is built from at most ``MAX_EXAMPLES`` labelled documents, so its size
 is bounded and it is sent to every task. Every document is scored on its whole
@@ -32,6 +33,8 @@ MAX_EXAMPLES = 6000
 MAX_TERMS = 4096
 MIN_EVIDENCE = 6.0
 MIN_LIFT = 3.0
+#: Lifts are those among examples of which this share is toxic, whatever the true share.
+USUAL_SHARE = 0.11
 NEIGHBOURS = 15
 BLOCK = 32
 TOXIC_FROM = 0.7
@@ -74,6 +77,7 @@ class Index:
     labels: np.ndarray
     block_max: np.ndarray   # terms x blocks
     none: float             # toxic share of examples without a term
+    ids: list               # doc_id of each example
     steps: np.ndarray       # calibration: votes (ascending) and their toxic shares
     shares: np.ndarray
 
@@ -105,29 +109,33 @@ class Index:
             ids, best = ids[top], best[top]
         return ids, best
 
-    def vote(self, term: np.ndarray, value: np.ndarray, but: int = -1) -> float:
-        """Share of toxic votes, from 0 to 1, or -1 without any neighbour. A
-        little weight goes to the general share, so few far neighbours say little."""
-        ids, cosine = self.nearest(term, value, NEIGHBOURS, but) if len(term) else ((), ())
+    def vote(self, term: np.ndarray, value: np.ndarray, but: int = -1) -> tuple[float, np.ndarray, np.ndarray]:
+        """Share of toxic votes, from 0 to 1, or -1 without any neighbour, and the
+        neighbours with their cosines. A little weight goes to the general share, so
+        few far neighbours say little."""
+        ids, cosine = self.nearest(term, value, NEIGHBOURS, but) if len(term) else (np.zeros(0, np.int64), np.zeros(0))
         if not len(ids):
-            return -1.0
+            return -1.0, ids, cosine
         weight = cosine ** 2
-        return float((weight @ self.labels[ids] + 0.1 * self.none) / (weight.sum() + 0.1))
+        return float((weight @ self.labels[ids] + 0.1 * self.none) / (weight.sum() + 0.1)), ids, cosine
 
-    def score(self, texts: pa.Array) -> np.ndarray:
-        votes: dict[bytes, float] = {}
+    def judge(self, texts: pa.Array) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+        """The score of each text, and its nearest examples with their cosines."""
+        votes: dict[bytes, tuple[float, np.ndarray, np.ndarray]] = {}
         out = []
         for term, value in self.vectors(texts):
             key = term.tobytes() + value.tobytes()
             if key not in votes:
                 votes[key] = self.vote(term, value)
             out.append(votes[key])
-        votes_of = np.array(out)
-        return np.where(votes_of < 0, self.none, np.interp(votes_of, self.steps, self.shares))
+        votes_of = np.array([v[0] for v in out])
+        return np.where(votes_of < 0, self.none, np.interp(votes_of, self.steps, self.shares)), [v[1:] for v in out]
 
 
-def build_index(texts: list[str], labels: list[int]) -> Index:
-    """Choose terms, weigh the examples and calibrate the votes."""
+def build_index(texts: list[str], labels: list[int], ids: list | None = None) -> Index:
+    """Choose terms, weigh the examples and calibrate the votes. Without ``ids``
+    the examples are numbered."""
+    ids = list(range(len(texts))) if ids is None else ids
     labels = np.array(labels, np.float64)
     column = pa.array(texts, pa.large_string())
     owners, found = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
@@ -142,7 +150,9 @@ def build_index(texts: list[str], labels: list[int]) -> Index:
     count = np.bincount(number, minlength=len(names))
     toxic = np.bincount(number, labels[np.concatenate(owners)], minlength=len(names))
     share = labels.mean() if len(labels) else 0.0
-    lift = (toxic + share) / ((count + 1) * max(share, 1e-9))
+    # Harmless examples weigh as many as there would be at the usual share.
+    harmless = (count - toxic) * (share / max(1 - share, 1e-9)) * (1 - USUAL_SHARE) / USUAL_SHARE
+    lift = (toxic + USUAL_SHARE) / ((toxic + harmless + 1) * USUAL_SHARE)
     evidence = toxic * np.log(np.maximum(lift, 1))
     useful = np.flatnonzero((evidence >= MIN_EVIDENCE) & (lift >= MIN_LIFT))
     useful = np.sort(useful[np.lexsort((names[useful], -evidence[useful]))[:MAX_TERMS]])
@@ -151,7 +161,7 @@ def build_index(texts: list[str], labels: list[int]) -> Index:
     known = names[useful] if len(useful) else np.array([0], np.uint64)
     idf = np.log((len(texts) + 1) / (count[useful] + 1)) + 1 if len(useful) else np.ones(1)
     index = Index(known, idf, *(np.zeros(0),) * 2, np.zeros(1, np.int64), labels, np.zeros((len(known), 0)),
-                  share, np.array([0.0, 1.0]), np.array([0.0, 1.0]))
+                  share, [], np.array([0.0, 1.0]), np.array([0.0, 1.0]))
     vectors = list(index.vectors(column))
     some = [i for i, (term, _) in enumerate(vectors) if len(term)]
     rest = np.setdiff1d(np.arange(len(texts)), some)
@@ -160,14 +170,14 @@ def build_index(texts: list[str], labels: list[int]) -> Index:
         return index
     # Examples with the same leading term share blocks, which keeps bounds tight.
     some.sort(key=lambda i: (int(vectors[i][0][np.argmax(vectors[i][1])]), i))
-    index.labels = labels[some]
+    index.labels, index.ids = labels[some], [ids[i] for i in some]
     index.columns = np.concatenate([vectors[i][0] for i in some])
     index.weights = np.concatenate([vectors[i][1] for i in some])
     index.bounds = np.cumsum([0, *(len(vectors[i][0]) for i in some)])
     index.block_max = np.zeros((len(known), -(-len(some) // BLOCK)))
     block = np.repeat(np.arange(len(some)) // BLOCK, np.diff(index.bounds))
     np.maximum.at(index.block_max, (index.columns, block), index.weights)
-    votes = np.array([index.vote(*vectors[i], but=at) for at, i in enumerate(some)])
+    votes = np.array([index.vote(*vectors[i], but=at)[0] for at, i in enumerate(some)])
     index.steps, index.shares = rising_shares(votes[votes >= 0], index.labels[votes >= 0])
     return index
 
@@ -197,11 +207,14 @@ def learn(spark: SparkSession, docs: DataFrame, root: str) -> Index:
     rows = (docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id")
             .groupBy("doc_id").agg(F.min("text").alias("text"), F.first("toxic").alias("toxic"))
             .where("text is not null").repartition(1).sortWithinPartitions("doc_id")
-            .select("text", (F.col("toxic") > 0).cast("int").alias("toxic")))
+            .select("doc_id", "text", (F.col("toxic") > 0).cast("int").alias("toxic")))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        examples = pa.Table.from_batches(batches, pa.schema([("text", pa.string()), ("toxic", pa.int32())]))
-        index = build_index(examples["text"].to_pylist(), examples["toxic"].to_pylist())
+        columns: dict[str, list] = {"text": [], "toxic": [], "doc_id": []}
+        for batch in batches:
+            for name, values in columns.items():
+                values.extend(batch.column(name).to_pylist())
+        index = build_index(*columns.values())
         yield pa.RecordBatch.from_pydict({"index": [pickle.dumps(index)]})
 
     built = rows.mapInArrow(build, "index binary").first()
@@ -209,22 +222,28 @@ def learn(spark: SparkSession, docs: DataFrame, root: str) -> Index:
 
 
 def score_toxicity(docs: DataFrame, index: Index) -> DataFrame:
-    """``doc_id``, ``held_out``, ``score`` and ``predicted`` of each row of
-    ``docs``. A NULL, empty or unfamiliar text has the score of examples without
+    """``doc_id``, ``held_out``, ``score``, ``predicted`` and ``nearest`` (the
+    examples that voted, with their cosines) of each row of ``docs``. A NULL, empty or unfamiliar text has the score of examples without
     any known term."""
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = pa.array(shared.value.score(batch.column("text")))
+            scores, nearest = shared.value.judge(batch.column("text"))
+            found = pa.array(scores)
+            ids = shared.value.ids
+            examples = pa.array([[{"doc_id": ids[i], "cosine": c} for i, c in zip(a.tolist(), b.tolist())]
+                                 for a, b in nearest],
+                                pa.list_(pa.struct([("doc_id", batch.schema.field("doc_id").type), ("cosine", pa.float64())])))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pc.fill_null(batch.column("held_out"), False), found,
-                 pc.cast(pc.greater_equal(found, TOXIC_FROM), pa.int32())],
-                ["doc_id", "held_out", "score", "predicted"])
+                 pc.cast(pc.greater_equal(found, TOXIC_FROM), pa.int32()), examples],
+                ["doc_id", "held_out", "score", "predicted", "nearest"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", held_out().alias("held_out"), "text").mapInArrow(
-        score, f"doc_id {kind}, held_out boolean, score double, predicted int")
+        score, f"doc_id {kind}, held_out boolean, score double, predicted int, "
+               f"nearest array<struct<doc_id: {kind}, cosine: double>>")
 
 
 def toxicity(spark: SparkSession, root: str) -> DataFrame:
@@ -239,6 +258,6 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(shared.value.score(batch.column("text")) < TOXIC_FROM))
+            yield batch.filter(pa.array(shared.value.judge(batch.column("text"))[0] < TOXIC_FROM))
 
     return docs.mapInArrow(keep, docs.schema)

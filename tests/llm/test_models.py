@@ -41,6 +41,16 @@ def test_nearest_examples_equal_a_full_scan():
         assert np.allclose(found, cosine[want][cosine[want] > 0])
 
 
+def test_toxicity_with_half_of_the_examples_toxic(spark):
+    texts = [f"{'idiot' if i % 2 else 'friend'} calm{i % 7} word{i % 11}" for i in range(400)]
+    index = toxicity.build_index(texts, [i % 2 for i in range(400)], [1000 + i for i in range(400)])
+    docs = spark.createDataFrame([(1, "what an idiot"), (2, "what a friend"), (3, "calm1 word2")], "doc_id long, text string")
+    got = {r.doc_id: r for r in toxicity.score_toxicity(docs, index).collect()}
+    assert [got[i].predicted for i in (1, 2, 3)] == [1, 0, 0]
+    assert len(got[1].nearest) == toxicity.NEIGHBOURS
+    assert all(e.doc_id > 1000 and e.doc_id % 2 and 0 < e.cosine <= 1 + 1e-9 for e in got[1].nearest)
+
+
 def test_models_take_odd_and_empty_tables(spark, documents, root):
     net = language_id.train(["ein der die das", "the and of is"], ["de", "en"])
     got = {r.doc_id: r.lang_pred for r in language_id.detect_language(documents, net).collect()}
