@@ -93,6 +93,25 @@ def test_sampled_shares_meet_their_targets_with_many_small_sources(spark):
             assert have == pytest.approx(want, abs=0.015), (name, kind)
 
 
+def test_mixture_meets_given_targets(spark):
+    cells = spark.createDataFrame([(s, l, t, 100 + 50 * t) for s in "abc" for l in "xy" for t in (0, 1)],
+                                  "source string, lang string, topic int, tokens long")
+    targets = {"source": {"a": 3, "b": 1}, "lang": {"x": 0.9, "y": 0.1}, "topic": {0: 0.2, 1: 0.8}}
+    sources, rest = mixture.rake(cells, targets)
+    rows = cells.join(sources, "source").join(rest, ["lang", "topic"]).collect()
+    total = sum(r.tokens * r.by_source * r.by_rest for r in rows)
+    for key, group, want in (("source", "a", 0.75), ("source", "c", 0), ("lang", "x", 0.9), ("topic", 1, 0.8)):
+        got = sum(r.tokens * r.by_source * r.by_rest for r in rows if r[key] == group)
+        assert got / total == pytest.approx(want, abs=2e-3)
+
+
+def test_topics_are_learned_from_whole_texts(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(mixture, "learn_topics", lambda counts, learn=mixture.learn_topics: seen.extend(counts) or learn(counts))
+    mixture.with_topics(spark.createDataFrame([(1, "word " * 3000)], "doc_id long, text string"), "topic", "tokens")
+    assert int.from_bytes(seen[0][8:16], "little") == 3000
+
+
 def test_mixture_keeps_columns(spark, documents):
     assert mixture.sample_mixture(documents).columns == documents.columns
     assert mixture.sample_mixture(documents.limit(0)).count() == 0
