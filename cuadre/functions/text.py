@@ -66,9 +66,9 @@ def spanish_day(day: Column) -> Column:
     return F.concat(F.dayofmonth(day).cast("string"), F.lit(" DE "), month)
 
 
-def period_label(period: Column, run_date: Column) -> Column:
-    """What a report section covers: the day before the run date, or the month up
-    to that day."""
-    last = F.date_sub(run_date, 1)
-    return F.when(period == "day", F.concat(F.lit("INFORME DIARIO "), spanish_day(last))).otherwise(
-        F.concat(F.lit("INFORME ACUMULADO DEL 1 AL "), spanish_day(last)))
+def section_title(section: Column, period: Column, run_date: Column) -> Column:
+    """Title of a report section (``stores``, ``channel`` or ``all``) for the day before the
+    run date, or for the month up to that day."""
+    name = F.when(section == "stores", F.lit("INFORME")).when(section == "channel", F.lit("CANAL MODERNO")).otherwise(F.lit("TOTAL"))
+    span = F.when(period == "day", F.lit("FECHA A FECHA")).when(section == "stores", F.lit("ACUMULADO DEL 1 AL")).otherwise(F.lit("ACUMULADO"))
+    return F.concat_ws(" ", name, span, spanish_day(F.date_sub(run_date, 1)))

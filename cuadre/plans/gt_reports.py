@@ -20,7 +20,7 @@ from ..sources import read_source
 from .fx import fx_rates, rate_as_of
 from .orders import order_lines
 from .pos_reports import report_facts
-from .report_base import (CHANNEL_LABEL, day_and_mtd, expected_periods, nonmerch_exact, per_ticket_rows, period_rows,
+from .report_base import (CHANNEL_LABEL, day_and_mtd, expected_periods, literal, nonmerch_exact, per_ticket_rows, period_rows,
                           ticket_daily)
 
 REPORT_KEYS = ["market", "run_date", "period"]
@@ -41,16 +41,15 @@ def label_section(label: Column) -> tuple[Column, Column]:
             F.when(is_channel, F.lit("channel")).otherwise(F.lit("stores")))
 
 
-def _pos_leg(spark, root, run_dates, all_units: bool):
-    facts = report_facts(spark, root, "GT", run_dates, "header", states=["invoiced"], last_year=True)
+def _pos_leg(spark, root, run_dates, all_units: bool, tickets):
+    facts = report_facts(spark, root, "GT", run_dates, states=["invoiced"], last_year=True, tickets=tickets)
     users = read_source(spark, root, "app_user").select(F.col("id").alias("seller_id"), "name_large")
     facts = facts.join(users, "seller_id", "left")
     store, section = label_section(F.col("name_large"))
-    units = F.col("qty") if all_units else F.when(nonmerch_exact(F.col("categ_name")), F.lit(0)).otherwise(F.col("qty"))
-    facts = facts.select(section.alias("section"), store.alias("store"), "order_id", "d", "price_subtotal",
-                         units.alias("u"))
+    facts = facts.select(section.alias("section"), store.alias("store"), "order_id", "d", "sales",
+                         F.col("units_all" if all_units else "units_exact").alias("u"), "lines")
     keys = ["section", "store"]
-    return day_and_mtd(ticket_daily(per_ticket_rows(facts, keys, "price_subtotal", "u"), keys), keys)
+    return day_and_mtd(ticket_daily(per_ticket_rows(facts, keys, "sales", "u"), keys), keys)
 
 
 def _daily(df: DataFrame) -> DataFrame:
@@ -91,7 +90,7 @@ def _usd_rates(spark, root, runs):
            .withColumn("currency", F.lit("GTQ")))
     got = rate_as_of(req, fx_rates(spark, root))
     r = F.round(F.try_divide(F.lit(1).cast("decimal(38,18)"), F.col("units_per_usd_exact")), 4).cast("decimal(18,4)")
-    return materialize(got.select("run_date", "period", r.alias("r")))
+    return literal(got.select("run_date", "period", r.alias("r")))
 
 
 def _gt(spark, root, run_dates, order_leg: DataFrame, pos_day: DataFrame, pos_mtd: DataFrame,
@@ -135,23 +134,23 @@ def _gt(spark, root, run_dates, order_leg: DataFrame, pos_day: DataFrame, pos_mt
     return conform(out, GT_COLUMNS)
 
 
-def report_gt(spark: SparkSession, root: str, run_dates=None) -> DataFrame:
+def report_gt(spark: SparkSession, root: str, run_dates=None, tickets: DataFrame | None = None) -> DataFrame:
     """Guatemala daily and MTD report: invoiced POS by seller label plus
     confirmed sales orders by business unit, against last year."""
-    pos_day, pos_mtd = _pos_leg(spark, root, run_dates, all_units=False)
+    pos_day, pos_mtd = _pos_leg(spark, root, run_dates, all_units=False, tickets=tickets)
     return _gt(spark, root, run_dates, _order_leg_daily(spark, root, run_dates), pos_day, pos_mtd, False)
 
 
-def report_gt_weekend(spark: SparkSession, root: str, run_dates=None) -> DataFrame:
+def report_gt_weekend(spark: SparkSession, root: str, run_dates=None, tickets: DataFrame | None = None) -> DataFrame:
     """Friday and Sunday copy: the order leg is invoiced lines by line date,
     totals show the mean of the rows' growth."""
-    pos_day, pos_mtd = _pos_leg(spark, root, run_dates, all_units=False)
+    pos_day, pos_mtd = _pos_leg(spark, root, run_dates, all_units=False, tickets=tickets)
     leg = _invoiced_line_leg_daily(spark, root, run_dates, all_units=False)
     return _gt(spark, root, run_dates, leg, pos_day, pos_mtd, True)
 
 
-def report_gt_month(spark: SparkSession, root: str, run_dates=None) -> DataFrame:
+def report_gt_month(spark: SparkSession, root: str, run_dates=None, tickets: DataFrame | None = None) -> DataFrame:
     """Month-start copy of the weekend report with every product in units."""
-    pos_day, pos_mtd = _pos_leg(spark, root, run_dates, all_units=True)
+    pos_day, pos_mtd = _pos_leg(spark, root, run_dates, all_units=True, tickets=tickets)
     leg = _invoiced_line_leg_daily(spark, root, run_dates, all_units=True)
     return _gt(spark, root, run_dates, leg, pos_day, pos_mtd, True)

@@ -1,12 +1,17 @@
-"""Running the reports: calendar, backfill table, status, HTML, outbox, and
-the canonical sales-line table.
+"""Running the reports: backfill table, status, HTML, outbox, and the
+canonical sales-line table.
 
 The backfill runs each report once for all of its due dates in a range (the
 scheduled daily run is a range of one date) and writes the rows into one
 table partitioned by ``(report, run_date)``; rerunning a range replaces its
 partitions, so a stop and restart leaves no partial or doubled partition
-and late source rows are taken in by rerunning. Status, rendering and the
-outbox read that table back instead of recomputing the reports.
+and late source rows are taken in by rerunning. The POS reports share one
+table of ticket-days.
+
+Each finished backfill is entered in a manifest in the shared folder, with a
+digest of the source files it read. Status, rendering and the outbox take the
+report table of a finished run over the same files; only where there is none do
+they start one.
 """
 
 from __future__ import annotations
@@ -20,12 +25,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import period_label, percent_text, us_amount
+from ..functions.text import percent_text, section_title, us_amount
+from ..operators.periods import date_windows
 from ..operators.report_rows import conform
-from ..session import scratch_path
+from ..session import checkpoint_dir, materialize, scratch_path
+from ..sources import SCHEMAS, read_source, source_path
+from ..sources.files import exists
 from ..sources.sinks import write_partitions
 from . import flat_till, gt_reports, ledger_reports, pos_reports
 from .fx import fx_rates, rate_as_of
+from .schedule import CADENCES, FIRST_RUN, LAST_RUN, POS_MARKETS, WITH_CHANNEL, report_calendar
+from .ticket_days import ticket_days
 
 
 @dataclass(frozen=True)
@@ -61,18 +71,6 @@ REPORTS: dict[str, Report] = {
     "report_ve": Report(flat_till.report_ve, "VE", "VES", "none", tuple(c for c in _PE if c != "department")),
 }
 
-# Which reports fall due: every day, on Fridays and Sundays, on Mondays and
-# on the first day of each month. A report due twice on a date runs once.
-CADENCES = {
-    "daily": ["report_bo", "report_cr", "report_gt", "report_hn", "report_mx", "report_pa", "report_pe",
-              "report_sv", "report_ve"],
-    "fri_sun": ["report_bo", "report_cr", "report_gt_weekend", "report_hn", "report_mx_all_units", "report_pa",
-                "report_pe", "report_sv", "report_ve"],
-    "monday": ["report_cr", "report_hn_monday", "report_ve"],
-    "month_start": ["report_bo_month", "report_cr", "report_gt_month", "report_hn", "report_mx_all_units",
-                    "report_pa", "report_sv", "report_ve"],
-}
-
 # Reports run at the same time by a backfill.
 CONCURRENT_REPORTS = 4
 
@@ -109,31 +107,10 @@ def due_dates(first: dt.date, last: dt.date) -> dict[str, list[dt.date]]:
     return {r: sorted(ds) for r, ds in due.items()}
 
 
-def report_calendar(spark: SparkSession, first: dt.date, last: dt.date) -> DataFrame:
-    """``(run_date, report)`` of every report due in ``[first, last]``."""
-    days = spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("run_date"))
-    dow = F.dayofweek("run_date")  # 1 = Sunday .. 7 = Saturday
-    due = F.array(*[F.lit(r) for r in CADENCES["daily"]])
-    due = F.when(dow.isin(6, 1), F.concat(due, F.array(*[F.lit(r) for r in CADENCES["fri_sun"]]))).otherwise(due)
-    due = F.when(dow == 2, F.concat(due, F.array(*[F.lit(r) for r in CADENCES["monday"]]))).otherwise(due)
-    due = F.when(F.dayofmonth("run_date") == 1,
-                 F.concat(due, F.array(*[F.lit(r) for r in CADENCES["month_start"]]))).otherwise(due)
-    return days.select("run_date", F.explode(F.array_distinct(due)).alias("report"))
-
-
-def data_run_range(spark: SparkSession, root: str) -> tuple[dt.date, dt.date]:
-    """The run dates whose day period lies in the span of the sales data."""
-    from .markets import daily_sales_all_markets
-
-    row = daily_sales_all_markets(spark, root).agg(F.min("business_date"), F.max("business_date")).first()
-    lo, hi = row[0], row[1]
-    return lo + dt.timedelta(days=1), hi + dt.timedelta(days=1)
-
-
 def write_report(report: DataFrame, path: str) -> None:
     """Store one report's rows partitioned by market and run date; a rerun
     replaces the partitions of the run dates it covers."""
-    write_partitions(report.repartition("market", "run_date"), path, ["market", "run_date"])
+    write_partitions(report, path, ["market", "run_date"])
 
 
 def run_backfill(spark: SparkSession, root: str, first: dt.date, last: dt.date, table_path: str,
@@ -145,51 +122,75 @@ def run_backfill(spark: SparkSession, root: str, first: dt.date, last: dt.date,
     report being written and a rerun replaces exactly its partitions. When
     ``status_path`` or ``outbox_path`` is given, the run's status rows and
     outbox messages are written there too (also replaced per report and
-    run date).
+    run date). At the end the run is entered in the manifest.
     """
+    sources = sources_digest(spark, root)
+    markets = {r.market for r in read_source(spark, root, "pos_config").select("market").distinct().collect()}
+    due = {name: dates for name, dates in sorted(due_dates(first, last).items()) if REPORTS[name].market in markets}
+    tickets = materialize(ticket_days(spark, root, date_windows([first, last], last_year=True)), "ticket_days")
+
     def run_one(item):
         name, dates = item
-        rows = conform(REPORTS[name].run(spark, root, run_dates=dates).withColumn("report", F.lit(name)),
+        shared = {"tickets": tickets} if REPORTS[name].market in POS_MARKETS else {}
+        rows = conform(REPORTS[name].run(spark, root, run_dates=dates, **shared).withColumn("report", F.lit(name)),
                        BACKFILL_COLUMNS)
-        write_partitions(rows.drop("report").repartition("run_date"), os.path.join(table_path, f"report={name}"),
-                         ["run_date"])
+        write_partitions(rows.drop("report"), os.path.join(table_path, f"report={name}"), ["run_date"])
 
     # Reports are independent jobs of mostly small stages: running a few at
     # once keeps the executors busy. Each writes only its own report folder.
     with ThreadPoolExecutor(max_workers=CONCURRENT_REPORTS) as pool:
-        list(pool.map(run_one, sorted(due_dates(first, last).items())))
+        list(pool.map(run_one, due.items()))
     table = read_report_table(spark, table_path, first, last)
     if status_path or outbox_path:
         status = status_of(spark, root, table, first, last)
         if status_path:
-            write_partitions(status.repartition("report", "run_date"), status_path, ["report", "run_date"])
+            write_partitions(status, status_path, ["report", "run_date"])
             status = spark.read.parquet(status_path).where(F.col("run_date").between(F.lit(first), F.lit(last)))
         if outbox_path:
             messages = outbox_messages(status, render_html(spark, table))
-            write_partitions(messages.repartition("report", "run_date"), outbox_path, ["report", "run_date"])
+            write_partitions(messages, outbox_path, ["report", "run_date"])
+    run = [(root, sources, first, last, table_path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
+    spark.createDataFrame(run, MANIFEST).coalesce(1).write.mode("append").parquet(manifest_path(spark))
     return table
 
 
+MANIFEST = ("root string, sources string, first_run date, last_run date, table_path string, finished_at timestamp_ntz")
+
+
+def manifest_path(spark: SparkSession) -> str:
+    """The table of finished backfills, in the shared folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/report_runs"
+
+
+def sources_digest(spark: SparkSession, root: str) -> str:
+    """A digest of the names, sizes and times of all source files. No file is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load([source_path(root, n) for n in SCHEMAS])
+    return files.agg(F.concat_ws(" ", F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]
+
+
+def finished_table(spark: SparkSession, root: str, first: dt.date, last: dt.date) -> DataFrame:
+    """Report rows of ``[first, last]`` from the last finished backfill that covers this
+    range and read the present source files. Without one, a backfill is run."""
+    path = manifest_path(spark)
+    if exists(spark, path):
+        run = (spark.read.schema(MANIFEST).parquet(path)
+               .where((F.col("root") == root) & (F.col("sources") == sources_digest(spark, root))
+                      & (F.col("first_run") <= F.lit(first)) & (F.col("last_run") >= F.lit(last)))
+               .orderBy(F.desc("finished_at")).first())
+        if run and exists(spark, run.table_path):
+            return read_report_table(spark, run.table_path, first, last)
+    return run_backfill(spark, root, first, last, scratch_path(spark, "report_table"))
+
+
 def read_report_table(spark: SparkSession, table_path: str, first: dt.date, last: dt.date) -> DataFrame:
     table = spark.read.parquet(table_path).where(F.col("run_date").between(F.lit(first), F.lit(last)))
     return conform(table, BACKFILL_COLUMNS)
 
 
-def _range(spark, root, first, last):
-    if first is None or last is None:
-        lo, hi = data_run_range(spark, root)
-        first, last = first or lo, last or hi
-    return first, last
-
-
-def report_backfill(spark: SparkSession, root: str, first: dt.date | None = None, last: dt.date | None = None,
+def report_backfill(spark: SparkSession, root: str, first: dt.date = FIRST_RUN, last: dt.date = LAST_RUN,
                     table_path: str | None = None) -> DataFrame:
     """Every report due over a range of run dates, stored in one report table,
-    with the run's status rows and outbox messages written beside it.
-
-    Without a range, every run date of the data span is run.
-    """
-    first, last = _range(spark, root, first, last)
+    with the run's status rows and outbox messages written beside it."""
     table_path = table_path or scratch_path(spark, "report_table")
     return run_backfill(spark, root, first, last, table_path, status_path=table_path + "_status",
                         outbox_path=table_path + "_outbox")
@@ -207,7 +208,7 @@ def _report_rates(spark, root, calendar: DataFrame) -> DataFrame:
 
 def status_of(spark: SparkSession, root: str, table: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
     """One status row per due (report, run_date) of the range."""
-    calendar = report_calendar(spark, first, last)
+    calendar = report_calendar(spark, root, first, last).select("run_date", "report").distinct()
     counts = (table.where(F.col("row_type") == "detail").groupBy("report", "run_date")
               .agg(F.count(F.when(F.col("period") == "day", 1)).alias("day_rows"),
                    F.count(F.when(F.col("period") == "mtd", 1)).alias("mtd_rows")))
@@ -226,15 +227,9 @@ def status_of(spark: SparkSession, root: str, table: DataFrame, first: dt.date,
     return rows.select("report", "run_date", "market", "day_rows", "mtd_rows", status.alias("status"))
 
 
-def report_status(spark: SparkSession, root: str, first: dt.date | None = None, last: dt.date | None = None,
-                  table_path: str | None = None) -> DataFrame:
+def report_status(spark: SparkSession, root: str, first: dt.date = FIRST_RUN, last: dt.date = LAST_RUN) -> DataFrame:
     """Flag each due report and run date as ok, empty or missing a rate."""
-    first, last = _range(spark, root, first, last)
-    if table_path is None:
-        table = run_backfill(spark, root, first, last, scratch_path(spark, "report_table"))
-    else:
-        table = read_report_table(spark, table_path, first, last)
-    return status_of(spark, root, table, first, last)
+    return status_of(spark, root, finished_table(spark, root, first, last), first, last)
 
 
 def _esc(c):
@@ -261,7 +256,8 @@ def _cell(name: str):
 
 def render_html(spark: SparkSession, table: DataFrame) -> DataFrame:
     """``report, run_date, market, html``: one document per report and run
-    date, its sections ordered day then MTD, stores, channel, total.
+    date, its sections ordered day then MTD, stores, channel, total, each under its
+    title. Reports without a channel keep their total row with the stores.
 
     Rows are joined into a section within its (report, run date, period,
     section) group, which holds at most one row per store of one market.
@@ -270,6 +266,8 @@ def render_html(spark: SparkSession, table: DataFrame) -> DataFrame:
     for name, rep in REPORTS.items():
         cols = rep.columns
         rows = table.where(F.col("report") == name)
+        if name not in WITH_CHANNEL:
+            rows = rows.withColumn("section", F.lit("stores"))
         stripe = F.when(F.col("row_type") != "detail", F.lit("total")).when(
             F.col("row_no") % 2 == 1, F.lit("odd")).otherwise(F.lit("even"))
         row_html = F.concat(F.lit('<tr class="'), stripe, F.lit('"><td>'),
@@ -288,7 +286,7 @@ def render_html(spark: SparkSession, table: DataFrame) -> DataFrame:
     period_rank = F.when(F.col("period") == "day", F.lit(0)).otherwise(F.lit(1))
     section_rank = (F.when(F.col("section") == "stores", F.lit(0)).when(F.col("section") == "channel", F.lit(1))
                     .otherwise(F.lit(2)))
-    title = F.concat_ws(" ", "market", "section", period_label(F.col("period"), F.col("run_date")))
+    title = section_title(F.col("section"), F.col("period"), F.col("run_date"))
     section_html = F.concat(F.lit("<h3>"), _esc(title), F.lit("</h3><table><thead>"), F.col("header"),
                             F.lit("</thead><tbody>"), F.col("body"), F.lit("</tbody></table>"))
     docs = (sections.select("report", "run_date", "market",
@@ -299,11 +297,9 @@ def render_html(spark: SparkSession, table: DataFrame) -> DataFrame:
                        F.concat(F.lit("<html><body>"), F.col("body"), F.lit("</body></html>")).alias("html"))
 
 
-def report_render_html(spark: SparkSession, root: str, first: dt.date | None = None,
-                       last: dt.date | None = None) -> DataFrame:
-    """HTML of every report due in the range (default: the data span)."""
-    first, last = _range(spark, root, first, last)
-    return render_html(spark, run_backfill(spark, root, first, last, scratch_path(spark, "report_table")))
+def report_render_html(spark: SparkSession, root: str, first: dt.date = FIRST_RUN, last: dt.date = LAST_RUN) -> DataFrame:
+    """HTML of every report due in the range."""
+    return render_html(spark, finished_table(spark, root, first, last))
 
 
 def outbox_messages(status: DataFrame, html: DataFrame) -> DataFrame:
@@ -321,15 +317,14 @@ def outbox_messages(status: DataFrame, html: DataFrame) -> DataFrame:
                     subject.alias("subject"), body.alias("body")))
 
 
-def report_outbox(spark: SparkSession, root: str, first: dt.date | None = None, last: dt.date | None = None,
+def report_outbox(spark: SparkSession, root: str, first: dt.date = FIRST_RUN, last: dt.date = LAST_RUN,
                   outbox_path: str | None = None) -> DataFrame:
     """One message per due report and run date, written to the outbox table
     (partitions of the same report and run date are replaced on rerun)."""
-    first, last = _range(spark, root, first, last)
-    table = run_backfill(spark, root, first, last, scratch_path(spark, "report_table"))
+    table = finished_table(spark, root, first, last)
     messages = outbox_messages(status_of(spark, root, table, first, last), render_html(spark, table))
     path = outbox_path or scratch_path(spark, "report_outbox")
-    write_partitions(messages.repartition("report", "run_date"), path, ["report", "run_date"])
+    write_partitions(messages, path, ["report", "run_date"])
     out = spark.read.parquet(path).where(F.col("run_date").between(F.lit(first), F.lit(last)))
     return out.select("report", "run_date", "status", "audience", "kind", "subject", "body")
 

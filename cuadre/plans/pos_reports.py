@@ -1,9 +1,10 @@
 """Daily and month-to-date POS store reports: El Salvador, Mexico, Honduras
 and Bolivia, with their weekend, Monday and month-start variants.
 
-Every function takes ``(spark, root, run_dates=None)``; ``run_dates`` is a
-list of dates, and None runs every date whose day period has data (the
-whole-history backfill). The result is the report table of
+Every function takes ``(spark, root, run_dates=None, tickets=None)``. ``run_dates``
+is a list of dates, and None runs every date whose day period has data (the
+whole-history backfill). ``tickets`` are ticket-days that reports share (see
+:mod:`cuadre.plans.ticket_days`). The result is the report table of
 :mod:`cuadre.plans.report_base`.
 """
 
@@ -15,15 +16,13 @@ from pyspark.sql import functions as F
 from ..functions.calendar import month_start
 from ..functions.numeric import whole_ratio
 from ..functions.text import title_case
-from ..operators.periods import (date_in_windows, date_windows, run_dates_frame,
-                                 ts_in_windows)
+from ..operators.periods import date_in_windows, date_windows, run_dates_frame
 from ..operators.report_rows import conform, number_rows, with_totals
 from ..session import materialize
 from ..sources import read_source
-from .pos import pos_lines
-from .report_base import (CHANNEL_LABEL, day_and_mtd, expected_periods, nonmerch_contains,
-                          nonmerch_exact, per_ticket_rows, period_rows, spot_rates, ticket_daily,
-                          to_usd)
+from .report_base import (CHANNEL_LABEL, day_and_mtd, expected_periods, per_ticket_rows, period_rows, spot_rates,
+                          ticket_daily, to_usd)
+from .ticket_days import ticket_days
 
 REPORT_KEYS = ["market", "run_date", "period"]
 
@@ -41,24 +40,26 @@ TICKET_TYPES = {"sales": "decimal(18,2)", "units": "decimal(18,3)", "tickets": "
 BO_FIXED_RATE = "11.30"
 
 
-def report_facts(spark: SparkSession, root: str, market: str, run_dates, basis: str,
-                 states: list[str] | None = None, last_year: bool = False,
-                 header_cols=("state", "config_id", "create_date")) -> DataFrame:
-    """POS lines of one market with business date ``d``, pruned to the run dates."""
+def report_facts(spark: SparkSession, root: str, market: str, run_dates, states: list[str] | None = None,
+                 last_year: bool = False, tickets: DataFrame | None = None) -> DataFrame:
+    """Ticket-days of one market for the run dates, with their store's name.
+
+    They are taken from ``tickets``, a table that several reports share, or computed
+    from the sources for these dates and this market alone.
+    """
     windows = date_windows(run_dates, last_year)
-    line_filter = ts_in_windows(F.col("create_date"), windows) if basis == "line" else None
-    lines = pos_lines(spark, root, line_filter=line_filter, header_cols=header_cols)
-    lines = lines.where(F.col("market") == market)
+    if tickets is None:
+        tickets = ticket_days(spark, root, windows, [market])
+    rows = tickets.where((F.col("market") == market) & date_in_windows(F.col("d"), windows))
     if states:
-        lines = lines.where(F.col("state").isin(states))
-    if basis == "line":  # the timestamp bounds already select exactly these days
-        return lines.withColumn("d", F.col("line_business_date"))
-    return lines.withColumn("d", F.col("header_business_date")).where(date_in_windows(F.col("d"), windows))
+        rows = rows.where(F.col("state").isin(states))
+    stores = read_source(spark, root, "pos_config").select(F.col("id").alias("store_id"), F.col("name").alias("store_name"))
+    return rows.join(stores, "store_id", "left")
 
 
 def _store_report(spark, root, market, run_dates, facts, keys, unit_col, currency=None,
                   zero_tickets_divisor_one=False, sections=None, order=None):
-    daily = ticket_daily(per_ticket_rows(facts, keys, "price_subtotal", unit_col), keys)
+    daily = ticket_daily(per_ticket_rows(facts, keys, "sales", unit_col), keys)
     runs = run_dates_frame(spark, run_dates, span=daily.select("d"))
     day, mtd = day_and_mtd(daily, keys)
     rows = period_rows(day, mtd, keys, runs, ["sales", "units", "tickets", "lines"], types=TICKET_TYPES)
@@ -100,36 +101,34 @@ def _with_usd(spark, root, out, runs, currency, den):
     return out.withColumn("avg_ticket_usd", whole_ratio(F.col("sales_usd"), den))
 
 
-def report_sv(spark: SparkSession, root: str, run_dates=None) -> DataFrame:
+def report_sv(spark: SparkSession, root: str, run_dates=None, tickets: DataFrame | None = None) -> DataFrame:
     """El Salvador: POS sales, units, tickets and average ticket per store name
     (already USD), every state, by line business date."""
-    facts = report_facts(spark, root, "SV", run_dates, "line").withColumn("store", F.col("store_name"))
-    out = _store_report(spark, root, "SV", run_dates, facts, ["store"], "qty")
+    facts = report_facts(spark, root, "SV", run_dates, tickets=tickets).withColumn("store", F.col("store_name"))
+    out = _store_report(spark, root, "SV", run_dates, facts, ["store"], "units_all")
     return conform(out, SV_COLUMNS)
 
 
-def _mx(spark, root, run_dates, merch_only: bool) -> DataFrame:
-    facts = report_facts(spark, root, "MX", run_dates, "line").withColumn("store", F.col("store_name"))
-    units = F.when(nonmerch_exact(F.col("categ_name")), F.lit(0)).otherwise(F.col("qty")) if merch_only else F.col("qty")
-    facts = facts.withColumn("u", units)
-    out = _store_report(spark, root, "MX", run_dates, facts, ["store"], "u", currency="MXN",
+def _mx(spark, root, run_dates, units: str, tickets) -> DataFrame:
+    facts = report_facts(spark, root, "MX", run_dates, tickets=tickets).withColumn("store", F.col("store_name"))
+    out = _store_report(spark, root, "MX", run_dates, facts, ["store"], units, currency="MXN",
                         zero_tickets_divisor_one=True)
     return conform(out, USD_COLUMNS)
 
 
-def report_mx(spark: SparkSession, root: str, run_dates=None) -> DataFrame:
+def report_mx(spark: SparkSession, root: str, run_dates=None, tickets: DataFrame | None = None) -> DataFrame:
     """Mexico: report_sv with merchandise-only units and USD at the spot rate."""
-    return _mx(spark, root, run_dates, merch_only=True)
+    return _mx(spark, root, run_dates, "units_exact", tickets)
 
 
-def report_mx_all_units(spark: SparkSession, root: str, run_dates=None) -> DataFrame:
+def report_mx_all_units(spark: SparkSession, root: str, run_dates=None, tickets: DataFrame | None = None) -> DataFrame:
     """Mexico weekend and month-start copy: every product counts in units."""
-    return _mx(spark, root, run_dates, merch_only=False)
+    return _mx(spark, root, run_dates, "units_all", tickets)
 
 
-def _branch_facts(spark, root, run_dates):
-    """Invoiced HN lines repeated for every branch their seller works in."""
-    facts = report_facts(spark, root, "HN", run_dates, "header", states=["invoiced"])
+def _branch_facts(spark, root, run_dates, tickets):
+    """Invoiced HN ticket-days repeated for every branch their seller works in."""
+    facts = report_facts(spark, root, "HN", run_dates, states=["invoiced"], tickets=tickets)
     users = read_source(spark, root, "app_user").select(
         F.col("id").alias("seller_id"), F.explode(F.array_distinct("branch_ids")).alias("branch_id"))
     branches = read_source(spark, root, "pos_config").select(
@@ -138,26 +137,25 @@ def _branch_facts(spark, root, run_dates):
     return facts.join(users, "seller_id").join(branches, "branch_id")
 
 
-def report_hn(spark: SparkSession, root: str, run_dates=None) -> DataFrame:
+def report_hn(spark: SparkSession, root: str, run_dates=None, tickets: DataFrame | None = None) -> DataFrame:
     """Honduras: invoiced POS sales per branch of the seller (a seller in two
     branches counts in both), merchandise units by category words, the
     channel left out, USD at the spot rate."""
-    facts = (_branch_facts(spark, root, run_dates).where(F.col("branch_kind") != "channel")
-             .withColumn("store", title_case(F.col("branch_name")))
-             .withColumn("u", F.when(nonmerch_contains(F.col("categ_name")), F.lit(0)).otherwise(F.col("qty"))))
-    out = _store_report(spark, root, "HN", run_dates, facts, ["store"], "u", currency="HNL",
+    facts = (_branch_facts(spark, root, run_dates, tickets).where(F.col("branch_kind") != "channel")
+             .withColumn("store", title_case(F.col("branch_name"))))
+    out = _store_report(spark, root, "HN", run_dates, facts, ["store"], "units_words", currency="HNL",
                         zero_tickets_divisor_one=True)
     return conform(out, USD_COLUMNS)
 
 
-def report_hn_monday(spark: SparkSession, root: str, run_dates=None) -> DataFrame:
+def report_hn_monday(spark: SparkSession, root: str, run_dates=None, tickets: DataFrame | None = None) -> DataFrame:
     """Honduras Monday copy: all products in units, the modern channel kept as
     its own section with section subtotals."""
     channel = F.col("branch_kind") == "channel"
-    facts = (_branch_facts(spark, root, run_dates)
+    facts = (_branch_facts(spark, root, run_dates, tickets)
              .withColumn("section", F.when(channel, F.lit("channel")).otherwise(F.lit("stores")))
              .withColumn("store", F.when(channel, F.lit(CHANNEL_LABEL)).otherwise(title_case(F.col("branch_name")))))
-    out = _store_report(spark, root, "HN", run_dates, facts, ["section", "store"], "qty", currency="HNL",
+    out = _store_report(spark, root, "HN", run_dates, facts, ["section", "store"], "units_all", currency="HNL",
                         zero_tickets_divisor_one=True, sections=["stores", "channel"])
     return conform(out, USD_COLUMNS)
 
@@ -169,7 +167,7 @@ def _seller_daily(facts: DataFrame, keys):
     tickets are distinct (seller, ticket) pairs.
     """
     per_st = (facts.groupBy(*keys, "seller_id", "order_id", "d")
-              .agg(F.sum("price_subtotal").alias("net"), F.sum("qty").alias("u"), F.count(F.lit(1)).alias("lines")))
+              .agg(F.sum("sales").alias("net"), F.sum("units_all").alias("u"), F.sum("lines").alias("lines")))
     wt = Window.partitionBy(*keys, "seller_id", "order_id", "_m").orderBy("d")
     per_st = per_st.withColumn("_m", month_start("d")).withColumn("_new", (F.row_number().over(wt) == 1).cast("long"))
     per_s = (per_st.groupBy(*keys, "seller_id", "d")
@@ -227,22 +225,22 @@ def _fill_grid(grid: DataFrame, details: DataFrame, zero: dict[str, str]) -> Dat
             .withColumn("section", F.lit("stores")))
 
 
-def report_bo(spark: SparkSession, root: str, run_dates=None) -> DataFrame:
+def report_bo(spark: SparkSession, root: str, run_dates=None, tickets: DataFrame | None = None) -> DataFrame:
     """Bolivia: invoiced POS sales per upper-cased store name as the sum of
     each seller's absolute net total, at the fixed rate."""
-    facts = (report_facts(spark, root, "BO", run_dates, "line", states=["invoiced"])
+    facts = (report_facts(spark, root, "BO", run_dates, states=["invoiced"], tickets=tickets)
              .withColumn("store", F.upper("store_name")))
     return _bo(spark, root, run_dates, facts, (BO_FIXED_RATE,), None)
 
 
-def report_bo_month(spark: SparkSession, root: str, run_dates=None) -> DataFrame:
+def report_bo_month(spark: SparkSession, root: str, run_dates=None, tickets: DataFrame | None = None) -> DataFrame:
     """Bolivia month-start copy: each seller's lines go to the store of the
     seller's first branch, every store gets a row, USD at the spot rate."""
     users = read_source(spark, root, "app_user").select(
         F.col("id").alias("seller_id"), F.try_element_at("branch_ids", F.lit(1)).alias("first_branch"))
     config = read_source(spark, root, "pos_config")
     names = config.select(F.col("id").alias("first_branch"), F.upper("name").alias("store"))
-    facts = (report_facts(spark, root, "BO", run_dates, "line", states=["invoiced"])
+    facts = (report_facts(spark, root, "BO", run_dates, states=["invoiced"], tickets=tickets)
              .join(users, "seller_id", "left").join(names, "first_branch", "left"))
     stores = (config.where((F.col("market") == "BO") & (F.col("kind") == "store"))
               .select(F.upper("name").alias("store")).distinct())

@@ -93,9 +93,11 @@ def day_and_mtd(daily: DataFrame, keys: Sequence[str], extra: Sequence[str] = ()
 
 def per_ticket_rows(facts: DataFrame, keys: Sequence[str], amount: str, units: str,
                     extra: Sequence[str] = ()) -> DataFrame:
+    """Sums per ticket and day. A fact is one line, unless it says how many ``lines`` it holds."""
+    lines = F.sum("lines") if "lines" in facts.columns else F.count(F.lit(1))
     return (facts.groupBy(*keys, "order_id", "d")
             .agg(F.sum(amount).alias("sales"), F.sum(units).alias("q"),
-                 F.count(F.lit(1)).alias("lines"), *[F.sum(c).alias(c) for c in extra]))
+                 lines.alias("lines"), *[F.sum(c).alias(c) for c in extra]))
 
 
 def period_rows(day_daily: DataFrame, mtd_daily: DataFrame, keys: Sequence[str],
@@ -135,13 +137,19 @@ def period_rows(day_daily: DataFrame, mtd_daily: DataFrame, keys: Sequence[str],
                       if c.removesuffix("_ly") in types else F.col(c) for c in cols]))
 
 
+def literal(per_run_date: DataFrame) -> DataFrame:
+    """A table with a few rows per run date, computed now and kept in the plan like the
+    run dates themselves."""
+    return per_run_date.sparkSession.createDataFrame(per_run_date.collect(), per_run_date.schema)
+
+
 def spot_rates(spark: SparkSession, root: str, runs: DataFrame, currency: str,
                at: str = "run_date") -> DataFrame:
     """``run_date, rate``: the latest feed rate of ``currency`` dated on or
     before ``runs[at]`` (local units per USD, exact decimal)."""
     req = runs.select("run_date", F.col(at).alias("as_of")).withColumn("currency", F.lit(currency))
     got = rate_as_of(req, fx_rates(spark, root))
-    return materialize(got.select("run_date", F.col("units_per_usd_exact").alias("rate")))
+    return literal(got.select("run_date", F.col("units_per_usd_exact").alias("rate")))
 
 
 def to_usd(amount: Column, rate: Column) -> Column:

@@ -6,11 +6,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str], fmt: str = "parquet") -> None:
     """Write ``df`` partitioned by ``partition_by``, replacing exactly the
     partitions present in ``df`` (dynamic partition overwrite). A stop and a
-    rerun of the same partitions leaves no partial or doubled partition."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    rerun of the same partitions leaves no partial or doubled partition.
+
+    Rows are brought together by partition before they are written, so each has one
+    file, and more only where it is larger than a task should be
+    (``spark.sql.adaptive.advisoryPartitionSizeInBytes``)."""
+    (df.hint("rebalance", *[F.col(c) for c in partition_by])
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).format(fmt).save(path))

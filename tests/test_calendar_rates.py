@@ -5,6 +5,7 @@ from decimal import Decimal
 
 from cuadre.plans import operations
 from cuadre.plans.fx import rate_as_of
+from cuadre.plans.schedule import report_calendar
 
 
 def test_due_reports_by_cadence():
@@ -16,9 +17,9 @@ def test_due_reports_by_cadence():
     assert due["report_bo_month"] == due["report_gt_month"] == [dt.date(2024, 3, 1)]
 
 
-def test_spark_calendar_matches(spark):
+def test_spark_calendar_matches(spark, small):
     first, last = dt.date(2024, 2, 26), dt.date(2024, 3, 10)
-    got = {(r.report, r.run_date) for r in operations.report_calendar(spark, first, last).collect()}
+    got = {(r.report, r.run_date) for r in report_calendar(spark, small, first, last).collect()}
     want = {(n, d) for n, ds in operations.due_dates(first, last).items() for d in ds}
     assert got == want
 

@@ -99,9 +99,14 @@ def test_fx_payloads(spark):
     assert bad == {2: "not json", 3: "rates not an object", 4: "bad date", 5: "not an object"}
 
 
-def test_period_labels(spark):
-    from cuadre.functions.text import period_label
-
-    rows = spark.createDataFrame([("day", dt.date(2024, 6, 6)), ("mtd", dt.date(2024, 3, 1))], "p string, d date")
-    got = [r[0] for r in rows.select(period_label(rows.p, rows.d)).collect()]
-    assert got == ["INFORME DIARIO 5 DE JUNIO", "INFORME ACUMULADO DEL 1 AL 29 DE FEBRERO"]
+def test_section_titles(spark):
+    from cuadre.functions.text import section_title
+
+    rows = spark.createDataFrame([("stores", "day", dt.date(2024, 6, 6)), ("stores", "mtd", dt.date(2024, 3, 1)),
+                                  ("channel", "day", dt.date(2024, 9, 10)), ("channel", "mtd", dt.date(2025, 1, 1)),
+                                  ("all", "day", dt.date(2024, 3, 10)), ("all", "mtd", dt.date(2024, 3, 10))],
+                                 "s string, p string, d date")
+    got = [r[0] for r in rows.select(section_title(rows.s, rows.p, rows.d)).collect()]
+    assert got == ["INFORME FECHA A FECHA 5 DE JUNIO", "INFORME ACUMULADO DEL 1 AL 29 DE FEBRERO",
+                   "CANAL MODERNO FECHA A FECHA 9 DE SEPTIEMBRE", "CANAL MODERNO ACUMULADO 31 DE DICIEMBRE",
+                   "TOTAL FECHA A FECHA 9 DE MARZO", "TOTAL ACUMULADO 9 DE MARZO"]

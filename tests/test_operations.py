@@ -70,7 +70,7 @@ def test_backfill_rerun_replaces_partitions(spark, small, tmp_path):
     assert after.count() == a and b.count() < a
     reports = {r.report for r in after.select("report").distinct().collect()}
     assert {"report_bo_month", "report_gt_month", "report_mx_all_units", "report_sv", "report_cr"} <= reports
-    status = operations.report_status(spark, small, first, last, table_path=table)
+    status = operations.report_status(spark, small, first, last)
     assert status.count() == status.select("report", "run_date").distinct().count()
     outbox = spark.read.parquet(table + "_outbox")
     assert outbox.count() == outbox.select("report", "run_date").distinct().count() == status.count()

@@ -11,7 +11,7 @@ def _plan(df) -> str:
 
 
 def test_report_dates_reach_the_scan(spark, small):
-    facts = pos_reports.report_facts(spark, small, "SV", ["2024-06-15"], "line")
+    facts = pos_reports.report_facts(spark, small, "SV", ["2024-06-15"])
     plan = _plan(facts.groupBy("store_name").count())
     assert "PushedFilters: [IsNotNull(create_date), GreaterThanOrEqual(create_date,2024-06-01T05:00)" in plan
 
