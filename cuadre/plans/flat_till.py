@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.numeric import growth, money, whole_ratio
-from ..operators.periods import date_in_windows, date_windows, run_dates_frame
+from ..operators.periods import date_windows, run_dates_frame, ts_in_windows
 from ..operators.report_rows import conform, number_rows, with_totals
 from ..sources import read_source
 from .report_base import (day_and_mtd, expected_periods, per_ticket_rows, period_rows, spot_rates, ticket_daily,
@@ -33,14 +33,16 @@ TYPES = {"sales": "decimal(18,2)", "units": "decimal(18,3)", "tickets": "bigint"
          "taxed": "decimal(20,4)"}
 
 
-def flat_invoices(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct Peru documents (rows equal in number are copies)."""
-    return read_source(spark, root, "flat_invoice").dropDuplicates(["number"])
+def flat_invoices(spark: SparkSession, root: str, windows=None) -> DataFrame:
+    """Distinct Peru documents (rows equal in number are copies) of some dates."""
+    rows = read_source(spark, root, "flat_invoice")
+    return rows.where(ts_in_windows(F.col("document_date"), windows, cutoff_hours=0)).dropDuplicates(["number"])
 
 
-def till_sales(spark: SparkSession, root: str) -> DataFrame:
-    """Venezuela till sale rows (concept VEN) with their calendar date."""
-    t = read_source(spark, root, "till_txn").where(F.col("c_concepto") == "VEN")
+def till_sales(spark: SparkSession, root: str, windows=None) -> DataFrame:
+    """Venezuela till sale rows (concept VEN) of some dates with their calendar date."""
+    t = read_source(spark, root, "till_txn").where(
+        (F.col("c_concepto") == "VEN") & ts_in_windows(F.col("f_fecha"), windows, cutoff_hours=0))
     return t.withColumn("d", F.to_date("f_fecha"))
 
 
@@ -60,8 +62,7 @@ def report_pe(spark: SparkSession, root: str, run_dates=None) -> DataFrame:
     """Peru: flat-invoice sales, units and documents per store spelling and
     department against last year; three growth rates; USD at the spot rate."""
     windows = date_windows(run_dates, last_year=True)
-    docs = flat_invoices(spark, root).withColumn("d", F.to_date("document_date"))
-    docs = docs.where(date_in_windows(F.col("d"), windows))
+    docs = flat_invoices(spark, root, windows).withColumn("d", F.to_date("document_date"))
     facts = docs.select(F.col("store_name").alias("store"), F.col("store_departament").alias("department"),
                         F.col("number").alias("order_id"), "d", "total_price", "total_quantity")
     keys = ["store", "department"]
@@ -85,8 +86,7 @@ def report_ve(spark: SparkSession, root: str, run_dates=None) -> DataFrame:
     windows = date_windows(run_dates, last_year=True)
     stores = read_source(spark, root, "pos_config").where(F.col("market") == "VE").select(
         F.col("code").alias("c_localidad"), F.col("name").alias("store"))
-    till = till_sales(spark, root).where(date_in_windows(F.col("d"), windows))
-    facts = (till.join(stores, "c_localidad")
+    facts = (till_sales(spark, root, windows).join(stores, "c_localidad")
              .select("store", F.col("id").alias("order_id"), "d", "total", "cantidad",
                      (F.col("total") * F.lit(VE_TAX_FACTOR).cast("decimal(3,2)")).alias("taxed")))
     keys = ["store"]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.calendar import business_date
 from ..functions.numeric import growth
-from ..operators.periods import date_in_windows, date_windows, run_dates_frame
+from ..operators.periods import date_windows, run_dates_frame, ts_in_windows
 from ..operators.report_rows import conform, number_rows, with_totals
 from ..session import materialize
 from ..sources import read_source
@@ -59,9 +59,8 @@ def _daily(df: DataFrame) -> DataFrame:
 
 def _order_leg_daily(spark, root, run_dates):
     """Confirmed orders by order business date, amounts in local currency."""
-    lines = order_lines(spark, root).where(F.col("state").isin("sale", "done"))
-    windows = date_windows(run_dates, last_year=True)
-    lines = lines.withColumn("d", F.col("business_date")).where(date_in_windows(F.col("d"), windows))
+    lines = order_lines(spark, root, date_windows(run_dates, last_year=True)).where(F.col("state").isin("sale", "done"))
+    lines = lines.withColumn("d", F.col("business_date"))
     store, section = label_section(F.col("business_unit"))
     return _daily(lines.select(section.alias("section"), store.alias("store"), "d",
                                F.coalesce(F.col("amount_local"), F.lit(0)).alias("sales"),
@@ -70,9 +69,10 @@ def _order_leg_daily(spark, root, run_dates):
 
 def _invoiced_line_leg_daily(spark, root, run_dates, all_units: bool):
     """Invoiced order lines by line business date, labelled by the line's creator."""
-    lines = read_source(spark, root, "sale_order_line").where(F.col("invoice_status") == "invoiced")
     windows = date_windows(run_dates, last_year=True)
-    lines = lines.withColumn("d", business_date(F.col("create_date"))).where(date_in_windows(F.col("d"), windows))
+    lines = (read_source(spark, root, "sale_order_line")
+             .where((F.col("invoice_status") == "invoiced") & ts_in_windows(F.col("create_date"), windows))
+             .withColumn("d", business_date(F.col("create_date"))))
     users = read_source(spark, root, "app_user").select(F.col("id").alias("create_uid"), "business_unit")
     product = read_source(spark, root, "product").select(F.col("id").alias("product_id"), "categ_name")
     lines = lines.join(users, "create_uid", "left").join(product, "product_id", "left")
@@ -127,10 +127,11 @@ def _gt(spark, root, run_dates, order_leg: DataFrame, pos_day: DataFrame, pos_mt
                                  .when(F.col("row_type") == "subtotal", mean(c, sec))
                                  .otherwise(mean(c, REPORT_KEYS)).cast("decimal(18,2)"))
     else:
-        out = (out.withColumn("sales_growth", F.when(is_detail, F.col("sales_growth"))
-                              .otherwise(growth(F.col("sales_usd"), F.col("sales_ly_usd"), "unit_base")))
-               .withColumn("units_growth", F.when(is_detail, F.col("units_growth"))
-                           .otherwise(growth(F.col("units"), F.col("units_ly"), "unit_base"))))
+        def of_sums(now, before):
+            return F.when(F.col(now) == 0, F.lit(0)).otherwise(growth(F.col(now), F.col(before), "unit_base"))
+
+        out = (out.withColumn("sales_growth", F.when(is_detail, F.col("sales_growth")).otherwise(of_sums("sales_usd", "sales_ly_usd")))
+               .withColumn("units_growth", F.when(is_detail, F.col("units_growth")).otherwise(of_sums("units", "units_ly"))))
     return conform(out, GT_COLUMNS)
 
 

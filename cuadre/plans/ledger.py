@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.numeric import money, qty
+from ..operators.periods import date_in_windows
 from ..sources import read_source
 
 # Revenue accounts of each ledger market.
@@ -36,15 +37,23 @@ def on_revenue_account(market: Column, account: Column) -> Column:
     return pred
 
 
-def ledger_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct ledger lines (repeated exports of a line are copies)."""
+def ledger_lines(spark: SparkSession, root: str, only: Column | None = None) -> DataFrame:
+    """Distinct ledger lines (repeated exports of a line are copies), or those of
+    them that ``only`` selects. Copies agree in all columns, so the scan applies it."""
     lines = read_source(spark, root, "ledger_line")
-    return lines.dropDuplicates([*DOC_KEY, "vis_order"])
+    return (lines if only is None else lines.where(only)).dropDuplicates([*DOC_KEY, "vis_order"])
 
 
-def journal_lines(spark: SparkSession, root: str) -> DataFrame:
+def journal_lines(spark: SparkSession, root: str, only: Column | None = None) -> DataFrame:
     lines = read_source(spark, root, "journal_line")
-    return lines.dropDuplicates(["market", "trans_id", "line_id"])
+    return (lines if only is None else lines.where(only)).dropDuplicates(["market", "trans_id", "line_id"])
+
+
+def _bounds(day: str, windows, markets) -> Column | None:
+    """Literal bounds of dates and markets for a scan."""
+    if windows is None and markets is None:
+        return None
+    return date_in_windows(F.col(day), windows) & (F.lit(True) if markets is None else F.col("market").isin(list(markets)))
 
 
 def net_of_percent(line_total: Column, pct: Column) -> Column:
@@ -52,10 +61,11 @@ def net_of_percent(line_total: Column, pct: Column) -> Column:
     return money(F.round(line_total - line_total * F.coalesce(pct, F.lit(0)) / 100, 2))
 
 
-def ledger_net_revenue(spark: SparkSession, root: str) -> DataFrame:
+def ledger_net_revenue(spark: SparkSession, root: str, windows=None, markets=None) -> DataFrame:
     """Net revenue per market, date, business unit and source (invoice,
-    credit_note, journal) on the revenue accounts."""
-    lines = ledger_lines(spark, root).where(on_revenue_account(F.col("market"), F.col("acct_code"))
+    credit_note, journal) on the revenue accounts. ``windows`` (inclusive ranges of
+    dates) and ``markets`` restrict what is read."""
+    lines = ledger_lines(spark, root, _bounds("doc_date", windows, markets)).where(on_revenue_account(F.col("market"), F.col("acct_code"))
                                             & F.col("obj_type").isin(INVOICE, CREDIT_NOTE))
     sign = F.when(F.col("obj_type") == CREDIT_NOTE, F.lit(-1)).otherwise(F.lit(1))
     docs = lines.select(
@@ -63,7 +73,7 @@ def ledger_net_revenue(spark: SparkSession, root: str) -> DataFrame:
         F.when(F.col("obj_type") == INVOICE, F.lit("invoice")).otherwise(F.lit("credit_note")).alias("source"),
         (net_of_percent(F.col("line_total"), F.col("disc_prcnt")) * sign).alias("amount"),
         (F.col("quantity") * sign).alias("units"))
-    journal = (journal_lines(spark, root)
+    journal = (journal_lines(spark, root, _bounds("ref_date", windows, markets))
                .where((F.col("trans_type") == MANUAL) & on_revenue_account(F.col("market"), F.col("account")))
                .select("market", F.col("ref_date").alias("date"), F.col("profit_code").alias("unit"),
                        F.lit("journal").alias("source"), (F.col("credit") - F.col("debit")).alias("amount"),
@@ -81,11 +91,21 @@ def document_positions(lines: DataFrame) -> DataFrame:
                  F.max("disc_sum").alias("doc_disc_sum")))
 
 
-def journal_revenue(spark: SparkSession, root: str) -> DataFrame:
+def journal_revenue(spark: SparkSession, root: str, windows=None, markets=None) -> DataFrame:
     """Journal-driven revenue: manual entries, plus the document lines each
     invoice or credit-note entry reaches on its revenue accounts, net of the
-    header discount spread evenly over the document's positions."""
-    j = journal_lines(spark, root).where(on_revenue_account(F.col("market"), F.col("account")))
+    header discount spread evenly over the document's positions.
+
+    For some ``windows`` (inclusive ranges of dates) or ``markets``, the entries with a
+    line there are found first. Only their lines, and the documents that
+    these name, go on to the joins, however old a document is.
+    """
+    only = _bounds("ref_date", windows, markets)
+    j = journal_lines(spark, root, None if markets is None else F.col("market").isin(list(markets)))
+    if only is not None:
+        j = j.join(read_source(spark, root, "journal_line").where(only).select("market", "trans_id").distinct(),
+                   ["market", "trans_id"], "left_semi")
+    j = j.where(on_revenue_account(F.col("market"), F.col("account")))
     manual = j.where(F.col("trans_type") == MANUAL).select(
         "market", "ref_date", F.col("profit_code").alias("unit"), "trans_type",
         (F.col("credit") - F.col("debit")).alias("amount"), F.lit(0).cast("decimal(18,3)").alias("units"))
@@ -94,7 +114,11 @@ def journal_revenue(spark: SparkSession, root: str) -> DataFrame:
     posts = (j.where(F.col("trans_type").isin(INVOICE, CREDIT_NOTE))
              .groupBy("market", "trans_id", "account").agg(first.alias("p"))
              .select("market", "account", "p.*"))
-    lines = ledger_lines(spark, root)
+    lines = read_source(spark, root, "ledger_line")
+    if only is not None:
+        named = posts.select("market", F.col("trans_type").alias("obj_type"), F.col("base_ref").alias("doc_entry"))
+        lines = lines.join(named.distinct(), DOC_KEY, "left_semi")
+    lines = lines.dropDuplicates([*DOC_KEY, "vis_order"])
     docs = lines.join(document_positions(lines), DOC_KEY)
     share = F.when(F.col("doc_disc_sum") == 0, F.lit(0)).otherwise(F.col("doc_disc_sum") / F.col("positions"))
     sign = F.when(F.col("obj_type") == CREDIT_NOTE, F.lit(-1)).otherwise(F.lit(1))
@@ -103,7 +127,8 @@ def journal_revenue(spark: SparkSession, root: str) -> DataFrame:
                .select(posts.market, "ref_date", F.col("profit_code").alias("unit"), "trans_type",
                        ((F.col("line_total") - share) * sign).alias("amount"),
                        (F.col("quantity") * sign).alias("units")))
-    return (manual.unionByName(reached).groupBy("market", "ref_date", "unit", "trans_type")
+    return (manual.unionByName(reached).where(date_in_windows(F.col("ref_date"), windows))
+            .groupBy("market", "ref_date", "unit", "trans_type")
             .agg(F.round(F.sum("amount"), 2).cast("decimal(18,2)").alias("amount"),
                  qty(F.sum("units")).alias("units")))
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.numeric import growth
-from ..operators.periods import run_dates_frame
+from ..operators.periods import date_windows, run_dates_frame
 from ..operators.report_rows import conform, number_rows, with_totals
 from ..session import materialize
 from .ledger import channel_label, journal_revenue, ledger_net_revenue, unit_names
@@ -76,12 +76,12 @@ def _ly_report(spark, root, market, run_dates, daily, currency, null_growth_with
 def report_cr(spark: SparkSession, root: str, run_dates=None) -> DataFrame:
     """Costa Rica: net ledger revenue per business unit against last year,
     channel split, USD at the spot rate of the run date for both years."""
-    daily = _labelled_daily(spark, root, "CR", ledger_net_revenue(spark, root), "date")
+    daily = _labelled_daily(spark, root, "CR", ledger_net_revenue(spark, root, date_windows(run_dates, True), ["CR"]), "date")
     return _ly_report(spark, root, "CR", run_dates, daily, "CRC", False)
 
 
 def report_pa(spark: SparkSession, root: str, run_dates=None) -> DataFrame:
     """Panama: journal-driven revenue per business unit against last year,
     channel split; amounts are already USD."""
-    daily = _labelled_daily(spark, root, "PA", journal_revenue(spark, root), "ref_date")
+    daily = _labelled_daily(spark, root, "PA", journal_revenue(spark, root, date_windows(run_dates, True), ["PA"]), "ref_date")
     return _ly_report(spark, root, "PA", run_dates, daily, None, True)

@@ -31,7 +31,7 @@ from ..operators.report_rows import conform
 from ..session import checkpoint_dir, materialize, scratch_path
 from ..sources import SCHEMAS, read_source, source_path
 from ..sources.files import exists
-from ..sources.sinks import write_partitions
+from ..sources.sinks import LARGE_FILE, write_partitions
 from . import flat_till, gt_reports, ledger_reports, pos_reports
 from .fx import fx_rates, rate_as_of
 from .schedule import CADENCES, FIRST_RUN, LAST_RUN, POS_MARKETS, WITH_CHANNEL, report_calendar
@@ -335,5 +335,5 @@ def sales_line_ingest(spark: SparkSession, root: str, table_path: str | None = N
     from .sales_lines import canonical_sales_lines
 
     path = table_path or scratch_path(spark, "sales_line")
-    write_partitions(canonical_sales_lines(spark, root), path, ["market", "business_date"])
+    write_partitions(canonical_sales_lines(spark, root), path, ["market", "business_date"], rows_per_file=LARGE_FILE)
     return spark.read.parquet(path)

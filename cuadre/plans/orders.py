@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.calendar import business_date, month_start
 from ..functions.numeric import money
+from ..operators.periods import ts_in_windows
 from ..sources import read_source
 from .report_base import nonmerch_contains
 
@@ -27,10 +28,11 @@ def to_local(amount, currency, rate):
     return money(F.when(currency == "USD", usd).otherwise(amount))
 
 
-def order_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Order lines with header, seller label and category (all columns)."""
+def order_lines(spark: SparkSession, root: str, windows=None) -> DataFrame:
+    """Order lines with header, seller label and category (all columns), for orders
+    of some business dates."""
     lines = read_source(spark, root, "sale_order_line")
-    orders = read_source(spark, root, "sale_order").select(
+    orders = read_source(spark, root, "sale_order").where(ts_in_windows(F.col("date_order"), windows)).select(
         F.col("id").alias("order_id"), F.col("create_uid").alias("seller_id"), "date_order",
         "state", "currency_rate")
     users = read_source(spark, root, "app_user").select(F.col("id").alias("seller_id"), "business_unit")

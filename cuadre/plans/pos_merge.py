@@ -1,11 +1,13 @@
 """Current POS ticket headers kept by merging change-data-capture batches.
 
-The stored state is the set of distinct header versions seen so far
-(``versions/``) and the current table derived from it (``current/``). A
-batch adds only versions not stored yet, so applying a batch twice changes
-nothing, and the current version of an id is chosen from all its versions,
-so an older version arriving late never replaces a newer one. Results are
-the same as one run over all batches.
+Two tables are kept: all distinct header versions seen so far (``versions/``) and the
+current version of each ticket (``current/``). Both are divided into buckets by ticket id.
+A batch touches the buckets of its ids: only these are read, merged and written again,
+each by one partition overwrite, and the files of all others stay as they are.
+
+A batch adds only versions not stored yet, and the current version is chosen from all of
+a ticket's versions. So applying a batch twice changes nothing, an older version that
+arrives late never replaces a newer one, and results are those of one run over all batches.
 """
 
 from __future__ import annotations
@@ -14,12 +16,16 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from ..operators.versions import latest_version, state_rank
+from ..session import materialize
+from ..sources.files import exists
+from ..sources.sinks import LARGE_FILE, write_partitions
 from .pos import POS_ORDER_COLUMNS
 
 CURRENT_COLUMNS = [*POS_ORDER_COLUMNS, "versions"]
+#: Tickets made one after another also change together, so a bucket is a run of this many ids.
+BUCKET_IDS = 1_000_000
 
 
 def current_from_versions(versions: DataFrame) -> DataFrame:
@@ -31,32 +37,20 @@ def current_from_versions(versions: DataFrame) -> DataFrame:
     return best.join(counts, "id").select(*CURRENT_COLUMNS)
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+def merge_pos_orders(spark: SparkSession, table_dir: str, batch: DataFrame, bucket_ids: int = BUCKET_IDS) -> DataFrame:
+    """Fold a batch of ``pos_order`` rows into the tables under ``table_dir`` and return
+    the current table. ``bucket_ids`` must stay the same for one table.
 
-
-def merge_pos_orders(spark: SparkSession, table_dir: str, batch: DataFrame) -> DataFrame:
-    """Fold a batch of ``pos_order`` rows into the table at ``table_dir`` and
-    return the current table.
-
-    New distinct versions are appended to ``versions/``; ``current/`` is
-    then rewritten from all versions. Re-running the same batch adds no
-    version (rows are compared on every column, NULLs equal).
+    If a merge stops between its two writes, running the batch again mends the table.
     """
-    versions_path = os.path.join(table_dir, "versions")
-    current_path = os.path.join(table_dir, "current")
-    fresh = batch.select(*POS_ORDER_COLUMNS).dropDuplicates()
-    seen = _read_or_none(spark, versions_path)
-    if seen is not None:
-        same = [fresh[c].eqNullSafe(seen[c]) for c in POS_ORDER_COLUMNS]
-        cond = same[0]
-        for c in same[1:]:
-            cond = cond & c
-        fresh = fresh.join(seen, cond, "left_anti")
-    fresh.write.mode("append").parquet(versions_path)
-    current = current_from_versions(spark.read.parquet(versions_path))
-    current.write.mode("overwrite").parquet(current_path)
-    return spark.read.parquet(current_path)
+    versions_path, current_path = os.path.join(table_dir, "versions"), os.path.join(table_dir, "current")
+    fresh = batch.select(*POS_ORDER_COLUMNS, F.floor(F.col("id") / bucket_ids).alias("bucket"))
+    if exists(spark, versions_path):
+        touched = [r.bucket for r in fresh.select("bucket").distinct().collect()]
+        stored = spark.read.parquet(versions_path).where(F.col("bucket").isin(touched))
+        fresh = fresh.unionByName(stored.select(*fresh.columns))
+    merged = materialize(fresh.distinct(), "versions")
+    write_partitions(merged, versions_path, ["bucket"], rows_per_file=LARGE_FILE)
+    current = current_from_versions(merged).withColumn("bucket", F.floor(F.col("id") / bucket_ids))
+    write_partitions(current, current_path, ["bucket"], rows_per_file=LARGE_FILE)
+    return spark.read.parquet(current_path).select(*CURRENT_COLUMNS)

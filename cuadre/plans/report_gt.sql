@@ -79,8 +79,8 @@ WITH pos AS (
 ), final AS (
     SELECT run_date, period, section, row_type, row_no, store, sales, units, sales_ly, units_ly, sales_usd,
            sales_ly_usd,
-           CASE WHEN row_type = 'detail' THEN sales_growth ELSE CAST(CASE WHEN (sales_ly_usd) = 0 THEN round((sales_usd) * 100, 2) WHEN (sales_usd) = 0 THEN -100 ELSE (sign((sales_usd) - (sales_ly_usd)) * sign(sales_ly_usd) * CAST((CAST(abs((sales_usd) - (sales_ly_usd)) * 100 AS HUGEINT) * 20000 + CAST(abs(sales_ly_usd) * 100 AS HUGEINT)) // (2 * CAST(abs(sales_ly_usd) * 100 AS HUGEINT)) AS DECIMAL(38,0)) * 0.01) END AS DECIMAL(18,2)) END AS sales_growth,
-           CASE WHEN row_type = 'detail' THEN units_growth ELSE CAST(CASE WHEN (units_ly) = 0 THEN round((units) * 100, 2) WHEN (units) = 0 THEN -100 ELSE (sign((units) - (units_ly)) * sign(units_ly) * CAST((CAST(abs((units) - (units_ly)) * 1000 AS HUGEINT) * 20000 + CAST(abs(units_ly) * 1000 AS HUGEINT)) // (2 * CAST(abs(units_ly) * 1000 AS HUGEINT)) AS DECIMAL(38,0)) * 0.01) END AS DECIMAL(18,2)) END AS units_growth
+           CASE WHEN row_type = 'detail' THEN sales_growth ELSE CAST(CASE WHEN (sales_ly_usd) = 0 THEN round((sales_usd) * 100, 2) WHEN (sales_usd) = 0 THEN 0 ELSE (sign((sales_usd) - (sales_ly_usd)) * sign(sales_ly_usd) * CAST((CAST(abs((sales_usd) - (sales_ly_usd)) * 100 AS HUGEINT) * 20000 + CAST(abs(sales_ly_usd) * 100 AS HUGEINT)) // (2 * CAST(abs(sales_ly_usd) * 100 AS HUGEINT)) AS DECIMAL(38,0)) * 0.01) END AS DECIMAL(18,2)) END AS sales_growth,
+           CASE WHEN row_type = 'detail' THEN units_growth ELSE CAST(CASE WHEN (units_ly) = 0 THEN round((units) * 100, 2) WHEN (units) = 0 THEN 0 ELSE (sign((units) - (units_ly)) * sign(units_ly) * CAST((CAST(abs((units) - (units_ly)) * 1000 AS HUGEINT) * 20000 + CAST(abs(units_ly) * 1000 AS HUGEINT)) // (2 * CAST(abs(units_ly) * 1000 AS HUGEINT)) AS DECIMAL(38,0)) * 0.01) END AS DECIMAL(18,2)) END AS units_growth
     FROM rows
 )
 SELECT 'GT' AS market, run_date, period, section, row_type, CAST(row_no AS INTEGER) AS row_no, store,

@@ -25,7 +25,7 @@ from ..operators.periods import date_in_windows, ts_in_windows
 from ..operators.versions import latest_version, state_rank
 from ..session import materialize
 from ..sources import read_source
-from ..sources.sinks import write_partitions
+from ..sources.sinks import LARGE_FILE, write_partitions
 from .report_base import nonmerch_contains, nonmerch_exact
 
 #: Markets whose reports date a sale by the ticket's header.
@@ -90,7 +90,7 @@ def read_ticket_days(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _write(rows: DataFrame, path: str) -> None:
-    write_partitions(rows.select(*COLUMNS, month_start("d").alias("month")), path, ["market", "month"])
+    write_partitions(rows.select(*COLUMNS, month_start("d").alias("month")), path, ["market", "month"], rows_per_file=LARGE_FILE)
 
 
 def refresh_ticket_days(spark: SparkSession, root: str, path: str, since: dt.datetime) -> DataFrame:
