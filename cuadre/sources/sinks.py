@@ -24,6 +24,7 @@ def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str], fmt:
     give ``rows_per_file``: rows are then counted first, and a partition gets as many files,
     and tasks, as its rows need.
     """
+    most = 0  # no limit
     if rows_per_file is None:
         sized = df.repartition(*partition_by)
     else:
@@ -35,5 +36,6 @@ def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str], fmt:
         numbered = df.withColumn("_row", F.monotonically_increasing_id()).join(counts, same)
         sized = (numbered.withColumn("_file", F.pmod(F.xxhash64("_row"), "_files"))
                  .repartition(*partition_by, "_file").select(*df.columns))
+        most = rows_per_file * 5 // 4  # several files may fall to one task, and need not be even
     (sized.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).format(fmt).save(path))
+     .option("maxRecordsPerFile", most).partitionBy(*partition_by).format(fmt).save(path))
