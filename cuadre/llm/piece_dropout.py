@@ -29,7 +29,7 @@ from .tables import table
 from .words import hash_spans, mixed
 
 DROPOUT = 0.1
-SLICE_CHARS = (1 << 22) - 1
+SLICE_CHARS = (1 << 21) - 1
 LONG_UNIT = 32
 SPACE = "▁"
 _SLOTS = 1 << 20
