@@ -26,7 +26,8 @@ from .words import text_slices
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 12
-PER_LANGUAGE = 1500
+#: Up to this many, Spark drops the rest of a language before it brings the language together.
+PER_LANGUAGE = 1000
 EPOCHS = 6
 UNKNOWN = "und"
 SURE_FROM = 0.4
