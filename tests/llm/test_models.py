@@ -105,6 +105,13 @@ def test_mixture_meets_given_targets(spark):
         assert got / total == pytest.approx(want, abs=2e-3)
 
 
+def test_targets_that_cannot_be_met_are_reported(spark):
+    """All of source a is in language x, yet the targets want more of a than of x."""
+    cells = spark.createDataFrame([("a", "x", 0, 100), ("b", "y", 0, 100)], "source string, lang string, topic int, tokens long")
+    with pytest.warns(UserWarning, match="contradict"):
+        mixture.rake(cells, {"source": {"a": 0.8, "b": 0.2}, "lang": {"x": 0.3, "y": 0.7}})
+
+
 def test_topics_are_learned_from_whole_texts(spark, monkeypatch):
     seen = []
     monkeypatch.setattr(mixture, "learn_topics", lambda counts, learn=mixture.learn_topics: seen.extend(counts) or learn(counts))
