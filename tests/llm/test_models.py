@@ -26,19 +26,24 @@ def test_toxicity_of_held_out_documents(spark, root):
 
 
 def test_nearest_examples_equal_a_full_scan():
+    """All terms count, also those that say nothing about toxicity."""
     import numpy as np
     import pyarrow as pa
 
-    texts = [f"idiot fool{i % 3} neutral{i % 7}" if i % 4 == 0 else f"neutral{i % 7} calm" for i in range(200)]
-    index = toxicity.build_index(texts, [int(i % 4 == 0) for i in range(200)])
-    dense = np.zeros((len(index.labels), len(index.terms)))
-    for i, (a, b) in enumerate(zip(index.bounds, index.bounds[1:])):
-        dense[i, index.columns[a:b]] = index.weights[a:b]
-    for term, value in index.vectors(pa.array(["idiot fool1", "fool2 you idiot idiot", "nothing"])):
+    rng = np.random.default_rng(3)
+    words = ["".join(w) for w in rng.choice(list("abcdefgh"), (500, 5))]
+    texts = [" ".join([words[n % 500] for n in rng.zipf(1.4, 30)] + ["idiot"] * (i % 4 == 0)) for i in range(900)]
+    index = toxicity.build_index(texts, [int(i % 4 == 0) for i in range(900)])
+    assert len(index.common) and len(index.examples)
+    dense = np.zeros((len(texts), len(index.terms)))
+    for row, (term, value) in zip(dense, index.vectors(pa.array(texts))):
+        row[term] = value
+    asked = list(index.vectors(pa.array([f"idiot {words[1]} {words[77]}", " ".join(words[:9]), "idiot", words[450], "nothing", ""])))
+    for (term, value), (ids, found) in zip(asked, index.nearest(asked, 7), strict=True):
         cosine = dense[:, term] @ value
-        want = np.lexsort((np.arange(len(dense)), -cosine))[:7]
-        ids, found = index.nearest(term, value, 7)
-        assert np.allclose(found, cosine[want][cosine[want] > 0])
+        want = np.sort(cosine[cosine > 0])[::-1][:7]
+        assert np.allclose(found, want, atol=1e-6)
+        assert np.allclose(cosine[[index.ids[i] for i in ids]], want, atol=1e-6)
 
 
 def test_toxicity_with_half_of_the_examples_toxic(spark):
