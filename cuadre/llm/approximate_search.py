@@ -154,7 +154,9 @@ def _best_in_buckets(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 
 
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
-    """The 20 nearest found for every twentieth embedding."""
+    """The 20 nearest found for every twentieth embedding. Vectors that are NULL,
+    empty, zero or hold a NULL or non-finite component take no part, nor do rows
+    without an id; of repeated ids the least vector counts."""
     rows = table(spark, root, "embeddings").where(finite("embedding"))
     return approximate_nearest(
         one_per_id(rows.select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))),

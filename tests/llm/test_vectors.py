@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from cuadre.llm import exact_search
 from cuadre.llm.approximate_search import approximate_nearest, nearest_embeddings
 from cuadre.llm.exact_search import nearest_quantised
 
@@ -18,7 +19,11 @@ def vectors(spark, tmp_path_factory):
     return root, np.array([r[0] for r in rows]), np.array([r[1] for r in rows], np.float32).astype(float)
 
 
-def test_exact_search(spark, vectors):
+@pytest.mark.parametrize("rows, queries", [(8192, 4096), (50, 3)])
+def test_exact_search(spark, vectors, monkeypatch, rows, queries):
+    """Also with many blocks."""
+    monkeypatch.setattr(exact_search, "BLOCK_ROWS", rows)
+    monkeypatch.setattr(exact_search, "BLOCK_QUERIES", queries)
     root, ids, x = vectors
     x = np.floor(x * 256)
     want = []
@@ -29,6 +34,13 @@ def test_exact_search(spark, vectors):
     assert sorted(map(tuple, nearest_quantised(spark, root).collect())) == sorted(want)
 
 
+def test_exact_search_of_wide_numbers_and_of_nothing(spark):
+    rows = spark.createDataFrame([(0, [1 << 20, 3]), (1, [5, -(1 << 40)]), (2, [7, 2]), (3, [1])], "id long, vector array<long>")
+    got = exact_search.top_inner_products(rows, "id % 2 = 0", 1).collect()
+    assert sorted((r.query_id, r.vec_id, r.score) for r in got) == [(0, 2, (7 << 20) + 6), (2, 0, (7 << 20) + 6)]
+    assert exact_search.top_inner_products(rows.limit(0), "id % 2 = 0", 1).count() == 0
+
+
 def test_approximate_search(spark, vectors):
     root, ids, x = vectors
     got = {}
