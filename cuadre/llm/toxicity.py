@@ -11,15 +11,17 @@ themselves, each scored without its own vote. The nearest examples come with eac
 score as its evidence.
 
 The index is built from at most ``MAX_EXAMPLES`` labelled documents, so its size
-is bounded and it is sent to every task. Every document is scored on its whole
-text.
+is bounded and it is sent to every task. It travels compressed and is opened only
+there. Every document is scored on its whole text.
 """
 
 from __future__ import annotations
 
 import pickle
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from hashlib import blake2b
 from itertools import islice
 
@@ -180,6 +182,22 @@ class Index:
         return np.where(votes < 0, self.none, np.interp(votes, self.steps, self.shares)), [v[1:] for v in out]
 
 
+class PackedIndex:
+    """An index as compressed bytes, less than a third of its size in memory. It is opened
+    when first asked for, once in each process."""
+
+    def __init__(self, packed: bytes):
+        self.packed = packed
+
+    @classmethod
+    def of(cls, index: Index) -> PackedIndex:
+        return cls(zlib.compress(pickle.dumps(index), 1))
+
+    @cached_property
+    def index(self) -> Index:
+        return pickle.loads(zlib.decompress(self.packed))
+
+
 def term_worth(count: np.ndarray, toxic: np.ndarray, examples: int, share: float) -> np.ndarray:
     """The weight of terms that ``count`` examples have, ``toxic`` of them toxic:
     rare terms weigh more, and so do those that set toxic examples apart."""
@@ -267,9 +285,10 @@ def rising_shares(votes: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np
     return at, (s + 0.5) / (n + 1)
 
 
-def learn(spark: SparkSession, docs: DataFrame, root: str) -> Index:
+def learn(spark: SparkSession, docs: DataFrame, root: str) -> PackedIndex:
     """The index of at most ``MAX_EXAMPLES`` labelled documents, held-out ones
-    excepted. One task builds it, so the driver gets the small index but no texts."""
+    excepted. One task builds and packs it, so the driver gets neither texts nor the open
+    index."""
     labels = (table(spark, root, "labels").where(F.col("toxic").isNotNull()).groupBy("doc_id")
               .agg(F.max("toxic").alias("toxic")).where(~held_out())
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_EXAMPLES))
@@ -283,24 +302,23 @@ def learn(spark: SparkSession, docs: DataFrame, root: str) -> Index:
         for batch in batches:
             for name, values in columns.items():
                 values.extend(batch.column(name).to_pylist())
-        index = build_index(*columns.values())
-        yield pa.RecordBatch.from_pydict({"index": [pickle.dumps(index)]})
+        yield pa.RecordBatch.from_pydict({"index": [PackedIndex.of(build_index(*columns.values())).packed]})
 
     built = rows.mapInArrow(build, "index binary").first()
-    return pickle.loads(built[0]) if built else build_index([], [])
+    return PackedIndex(bytes(built[0])) if built else PackedIndex.of(build_index([], []))
 
 
-def score_toxicity(docs: DataFrame, index: Index) -> DataFrame:
+def score_toxicity(docs: DataFrame, index: Index | PackedIndex) -> DataFrame:
     """``doc_id``, ``held_out``, ``score``, ``predicted`` and ``nearest`` (the
     examples that voted, with their cosines) of each row of ``docs``. A NULL, empty or
     unfamiliar text has the score of examples without any term."""
-    shared = docs.sparkSession.sparkContext.broadcast(index)
+    shared = docs.sparkSession.sparkContext.broadcast(index if isinstance(index, PackedIndex) else PackedIndex.of(index))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores, nearest = shared.value.judge(batch.column("text"))
+            scores, nearest = shared.value.index.judge(batch.column("text"))
             found = pa.array(scores)
-            ids = shared.value.ids
+            ids = shared.value.index.ids
             examples = pa.array([[{"doc_id": ids[i], "cosine": c} for i, c in zip(a.tolist(), b.tolist())]
                                  for a, b in nearest],
                                 pa.list_(pa.struct([("doc_id", batch.schema.field("doc_id").type), ("cosine", pa.float64())])))
@@ -327,6 +345,6 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(shared.value.judge(batch.column("text"))[0] < TOXIC_FROM))
+            yield batch.filter(pa.array(shared.value.index.judge(batch.column("text"))[0] < TOXIC_FROM))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -56,6 +56,24 @@ def test_toxicity_with_half_of_the_examples_toxic(spark):
     assert all(e.doc_id > 1000 and e.doc_id % 2 and 0 < e.cosine <= 1 + 1e-9 for e in got[1].nearest)
 
 
+def test_toxicity_index_travels_packed(spark, tmp_path):
+    """The driver holds only a fraction of the opened index."""
+    import pickle
+
+    import numpy as np
+
+    # Made up for the test: numbered words, every fifth text marked by one more.
+    numbers = np.random.default_rng(5).zipf(1.2, (600, 80)) % 5000
+    texts = [" ".join(f"w{chr(97 + n % 26)}{chr(97 + n // 26 % 26)}{chr(97 + n // 676)}" for n in row) + " idiot" * (i % 5 == 0)
+             for i, row in enumerate(numbers.tolist())]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(600)], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    learned = toxicity.learn(spark, docs, str(tmp_path))
+    assert len(pickle.dumps(learned)) * 2 < len(pickle.dumps(learned.index))
+    packed, opened = (toxicity.score_toxicity(docs, index).collect() for index in (learned, learned.index))
+    assert sorted(packed) == sorted(opened)
+
+
 def test_models_take_odd_and_empty_tables(spark, documents, root):
     net = language_id.train(["ein der die das", "the and of is"], ["de", "en"])
     got = {r.doc_id: r.lang_pred for r in language_id.detect_language(documents, net).collect()}
