@@ -305,7 +305,12 @@ def learn(spark: SparkSession, docs: DataFrame, root: str) -> PackedIndex:
         yield pa.RecordBatch.from_pydict({"index": [PackedIndex.of(build_index(*columns.values())).packed]})
 
     built = rows.mapInArrow(build, "index binary").first()
-    return PackedIndex(bytes(built[0])) if built else PackedIndex.of(build_index([], []))
+    if built:
+        return PackedIndex(bytes(built[0]))
+    # Without memory for a result, Spark can hand over no row instead of an error.
+    if not rows.isEmpty():
+        raise MemoryError("the index of the labelled examples did not reach the driver; give the driver more memory")
+    return PackedIndex.of(build_index([], []))
 
 
 def score_toxicity(docs: DataFrame, index: Index | PackedIndex) -> DataFrame:

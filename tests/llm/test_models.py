@@ -74,6 +74,14 @@ def test_toxicity_index_travels_packed(spark, tmp_path):
     assert sorted(packed) == sorted(opened)
 
 
+def test_toxicity_does_not_go_on_without_its_index(spark, tmp_path, monkeypatch):
+    docs = spark.createDataFrame([(i, f"word{i}") for i in range(9)], "doc_id long, text string")
+    docs.selectExpr("doc_id", "0 toxic").write.parquet(str(tmp_path / "labels.parquet"))
+    monkeypatch.setattr(type(docs), "first", lambda self: None)
+    with pytest.raises(MemoryError):
+        toxicity.learn(spark, docs, str(tmp_path))
+
+
 def test_models_take_odd_and_empty_tables(spark, documents, root):
     net = language_id.train(["ein der die das", "the and of is"], ["de", "en"])
     got = {r.doc_id: r.lang_pred for r in language_id.detect_language(documents, net).collect()}
