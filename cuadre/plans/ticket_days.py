@@ -8,7 +8,8 @@ only the months of tickets that changed are written again.
 Guatemala and Honduras date a ticket by its header, the other markets by its lines. For
 a range of days, the ids of tickets with a line or a header version in the range are
 found first, from scans with literal date bounds. Only headers and lines of those ids go
-on to the joins.
+on to the joins. Many lines meet ids and headers in tasks of a bounded number of lines:
+repetitive rows shrink so much in a shuffle that its size says little about their memory.
 """
 
 from __future__ import annotations
@@ -34,10 +35,19 @@ KEYS = ["market", "d", "store_id", "seller_id", "order_id", "state"]
 #: Units of all products, without the exact non-merchandise names, and without names that contain such a word.
 UNITS = ["units_all", "units_exact", "units_words"]
 COLUMNS = [*KEYS, "sales", *UNITS, "lines"]
+#: Lines that one task joins with ids or headers.
+LINES_PER_TASK = 200_000
 
 
-def _sums(spark: SparkSession, root: str, lines: DataFrame, orders: DataFrame, markets: Sequence[str] | None) -> DataFrame:
-    """Ticket-days of some raw lines and header versions."""
+def _spread(rows: DataFrame, n_lines: int) -> DataFrame:
+    """``rows`` dealt by ticket to as many tasks as ``n_lines`` lines need."""
+    tasks = -(-n_lines // LINES_PER_TASK)
+    return rows.repartition(tasks, "order_id") if tasks > rows.sparkSession.sparkContext.defaultParallelism else rows
+
+
+def _sums(spark: SparkSession, root: str, lines: DataFrame, orders: DataFrame, markets: Sequence[str] | None,
+          n_lines: int) -> DataFrame:
+    """Ticket-days of some raw lines, about ``n_lines``, and header versions."""
     stores = read_source(spark, root, "pos_config").select(F.col("id").alias("store_id"), "market").where("market is not null")
     if markets is not None:
         stores = stores.where(F.col("market").isin(list(markets)))
@@ -47,8 +57,8 @@ def _sums(spark: SparkSession, root: str, lines: DataFrame, orders: DataFrame, m
     product = read_source(spark, root, "product").select(F.col("id").alias("product_id"), "categ_name")
     units = F.col("qty")
     sold = (lines.dropDuplicates(["order_id", "id"])
-            .select("order_id", "product_id", "create_date", "qty", "price_subtotal", F.col("create_uid").alias("seller_id"))
-            .join(headers, "order_id").join(product, "product_id", "left")
+            .select("order_id", "product_id", "create_date", "qty", "price_subtotal", F.col("create_uid").alias("seller_id")))
+    sold = (_spread(sold, n_lines).join(_spread(headers, n_lines), "order_id").join(product, "product_id", "left")
             .withColumn("d", F.when(F.col("market").isin(BY_HEADER), F.col("header_day")).otherwise(business_date(F.col("create_date")))))
     return sold.groupBy(*KEYS).agg(
         F.sum("price_subtotal").cast("decimal(18,2)").alias("sales"), qty(F.sum(units)).alias("units_all"),
@@ -63,7 +73,7 @@ def ticket_days(spark: SparkSession, root: str, windows: Sequence[tuple[dt.date,
     (inclusive ranges of dates, default all)."""
     lines, orders = read_source(spark, root, "pos_order_line"), read_source(spark, root, "pos_order")
     if windows is None:
-        return _sums(spark, root, lines, orders, markets)
+        return _sums(spark, root, lines, orders, markets, lines.count())
     inside = ts_in_windows(F.col("create_date"), windows)
     by_line = markets is None or any(m not in BY_HEADER for m in markets)
     by_header = markets is None or any(m in BY_HEADER for m in markets)
@@ -74,8 +84,13 @@ def ticket_days(spark: SparkSession, root: str, windows: Sequence[tuple[dt.date,
         asked.append(orders.where(inside).select("id"))
     ids = asked[0] if len(asked) == 1 else asked[0].union(asked[1])
     ids = ids.distinct()
-    lines = lines.join(ids.withColumnRenamed("id", "order_id"), "order_id", "left_semi") if by_header else lines.where(inside)
-    found = _sums(spark, root, lines, orders.join(ids, "id", "left_semi"), markets)
+    n_lines = lines.where(inside).count()
+    if by_header:
+        own = _spread(ids.withColumnRenamed("id", "order_id"), n_lines)
+        lines = _spread(lines, n_lines).join(own, "order_id", "left_semi")
+    else:
+        lines = lines.where(inside)
+    found = _sums(spark, root, lines, orders.join(ids, "id", "left_semi"), markets, n_lines)
     return found.where(date_in_windows(F.col("d"), windows))
 
 
@@ -105,7 +120,8 @@ def refresh_ticket_days(spark: SparkSession, root: str, path: str, since: dt.dat
     changed = materialize(orders.where(F.col("write_date") > moment).select("id")
                           .union(lines.where(F.col("create_date") > moment).select("order_id")).distinct(), "changed")
     own = changed.withColumnRenamed("id", "order_id")
-    fresh = _sums(spark, root, lines.join(own, "order_id", "left_semi"), orders.join(changed, "id", "left_semi"), None)
+    lines = lines.join(own, "order_id", "left_semi")
+    fresh = _sums(spark, root, lines, orders.join(changed, "id", "left_semi"), None, lines.count())
     stored = spark.read.parquet(path).select(*COLUMNS, "month")
     before = stored.join(own, "order_id", "left_semi")
     left = before.select(*KEYS, *[F.lit(0).cast(stored.schema[c].dataType).alias(c) for c in COLUMNS if c not in KEYS], "month")

@@ -46,6 +46,15 @@ def test_dates_bound_the_scans(spark, small):
         assert bound in _plan(rows), bound
 
 
+def test_many_lines_meet_headers_in_tasks_of_bounded_size(spark, small, monkeypatch):
+    want = _rows(ticket_days.ticket_days(spark, small))
+    monkeypatch.setattr(ticket_days, "LINES_PER_TASK", 5)
+    got = ticket_days.ticket_days(spark, small)
+    tasks = -(-read_source(spark, small, "pos_order_line").count() // 5)
+    assert len(re.findall(rf"hashpartitioning\(order_id#\d+L?, {tasks}\), REPARTITION_BY_NUM", _plan(got))) == 2
+    assert _rows(got) == want
+
+
 def test_ticket_days_take_in_late_rows(spark, small, tmp_path):
     """Everything written after a moment arrives later; only months with such tickets are rewritten."""
     moment = dt.datetime(2024, 11, 20)
