@@ -232,9 +232,17 @@ def _across(rows: DataFrame, sets: DataFrame) -> DataFrame:
             .groupBy("value", "i", "j").applyInArrow(_compare_block, "a long, b long"))
 
 
+def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups(node, component)`` after more links. A group needs no more than the links
+    of its nodes to its least one, and without new links it stays as it is."""
+    if links.isEmpty():
+        return groups
+    return connected_components(links.union(groups.select("node", "component")))
+
+
 def _components(rows: DataFrame, sets: DataFrame) -> DataFrame:
     """``(node, component)`` of all nodes that have links."""
-    links = groups = None
+    groups = None
     for _ in range(CENTRES):
         centre = (rows.groupBy("value").agg(F.max_by("set_id", F.struct("weight", "set_id")).alias("centre"))
                   .join(rows.select("value", F.col("set_id").alias("centre"), F.col("n").alias("nc"),
@@ -243,10 +251,9 @@ def _components(rows: DataFrame, sets: DataFrame) -> DataFrame:
         others = around.where("group != gc") if groups else around.where("set_id != centre")
         pairs = others.where(_comparable("n", "nc")).select(*_ordered("set_id", "centre")).distinct()
         found = _confirmed(_likely(pairs, sets), sets)
-        links = found if links is None else links.union(found)
-        groups = connected_components(links)
+        groups = _joined(groups, found) if groups else connected_components(found)
         rows = _unsettled(around.where("set_id != centre").drop("centre", "nc", "gc"), groups)
-    return connected_components(links.union(_confirmed(_across(rows, sets), sets)))
+    return _joined(groups, _confirmed(_across(rows, sets), sets))
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:

@@ -1,5 +1,8 @@
 """Language, toxicity and mixture on small and on held-out rows."""
 
+import tracemalloc
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -150,6 +153,21 @@ def test_topics_are_learned_from_whole_texts(spark, monkeypatch):
     assert int.from_bytes(seen[0][8:16], "little") == 3000
 
 
+def test_topics_need_little_memory():
+    """2000 texts as full vectors would take 65 MB, and their norms as much again."""
+    rng = np.random.default_rng(1)
+    counts = [np.array([np.sort(rng.choice(mixture.TOPIC_BUCKETS, 50, replace=False)), rng.integers(1, 9, 50)]).tobytes()
+              for _ in range(2000)]
+    tracemalloc.start()
+    try:
+        topics = mixture.learn_topics([*counts, b""])
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert np.allclose(np.linalg.norm(topics, axis=0), 1, atol=1e-5)
+    assert peak < 20e6
+
+
 def test_mixture_keeps_columns(spark, documents):
     assert mixture.sample_mixture(documents).columns == documents.columns
     assert mixture.sample_mixture(documents.limit(0)).count() == 0

@@ -5,7 +5,7 @@ import re
 
 import numpy as np
 
-from cuadre.llm.near_duplicates import SAMPLE, _may_be_similar, keep_one_of_each, near_duplicate_groups
+from cuadre.llm.near_duplicates import SAMPLE, _joined, _may_be_similar, keep_one_of_each, near_duplicate_groups
 
 
 def brute_force(rows):
@@ -86,3 +86,11 @@ def test_texts_under_one_id_are_kept_or_dropped_one_by_one(spark):
 
 def test_empty_table(spark, documents):
     assert near_duplicate_groups(documents.limit(0)).count() == 0
+
+
+def test_groups_take_in_new_links(spark):
+    groups = spark.createDataFrame([(1, 1), (2, 1), (5, 5), (6, 5), (7, 5)], "node long, component long")
+    links = spark.createDataFrame([(2, 7), (8, 9)], "a long, b long")
+    joined = _joined(groups, links)
+    assert sorted(map(tuple, joined.collect())) == [(1, 1), (2, 1), (5, 1), (6, 1), (7, 1), (8, 8), (9, 8)]
+    assert _joined(groups, links.limit(0)) is groups
